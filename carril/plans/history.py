@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from carril.functions.codes import as_date, date_lit
 from carril.operators import history as H
+from carril.operators.quality import check_history as check_versions
+from carril.session import cut_lineage
 from carril.sources.tables import read_table
 
 # Columns compared between the open state and a snapshot (the cancellation cause is not).
@@ -56,3 +58,156 @@ WHERE upper(rtrim(coalesce(c.status, ''))) <> upper(rtrim(coalesce(p.status, '')
    OR coalesce(c.effective_to, DATE '1900-01-01') <> coalesce(p.effective_to, DATE '1900-01-01')
    OR coalesce(c.premium, 0) <> coalesce(p.premium, 0)
 """
+
+
+# ------------------------------------------------------------------ daily history load
+
+HISTORY_VALUES = ["status", "product", "cancel_cause", "tax_id", "postcode", "birth_date", "plate",
+                  "model_id", "company", "business_id", "effective_from", "effective_to",
+                  "issue_date", "premium"]
+# Columns that accept a new NULL; the others keep their old value when the new one is NULL.
+NULLABLE = ("birth_date", "cancel_cause", "effective_to")
+HISTORY_SCHEMA = (
+    "policy_id bigint, valid_from date, valid_to date, is_first boolean, is_new_business boolean, "
+    "status string, product string, cancel_cause string, tax_id string, postcode string, "
+    "birth_date date, plate string, model_id bigint, company int, business_id string, "
+    "effective_from date, effective_to date, issue_date date, premium decimal(18,2), "
+    "load_ts timestamp_ntz, closed_ts timestamp_ntz")
+
+
+def booking_date() -> F.Column:
+    """A policy is booked on the later of its contract (issue) date and its start date."""
+    return F.greatest(F.col("issue_date"), F.col("effective_from"))
+
+
+def load_stamp(day: dt.date) -> F.Column:
+    return F.lit(f"{day.isoformat()} 23:00:00").cast("timestamp_ntz")
+
+
+def apply_snapshot(history: DataFrame, snap: DataFrame, day: dt.date, stamp: F.Column) -> DataFrame:
+    """One daily load: the history after applying a full snapshot on business date ``day``.
+
+    Policies booked after ``day`` stay out of the snapshot; policies signed before their
+    start get a future (F) version.
+    """
+    key = "policy_id"
+    snap = snap.select(key, *HISTORY_VALUES, booking_date().alias("booking"))
+    booked = snap.where(F.col("booking") <= H._d(day))
+    open_rows = history.where(F.col("valid_to") >= H._d(H.OPEN_END)).select(key, *HISTORY_VALUES)
+    diff = H.diff_snapshot(booked, open_rows, key, TRACKED)
+    opened = H.open_versions(diff, key, day, HISTORY_VALUES, NULLABLE, "booking", "effective_from",
+                             load_ts=stamp)
+    unseen = snap.join(history.select(key).distinct(), key, "left_anti")
+    future = H.future_versions(unseen, opened, key, day, "issue_date", "effective_from",
+                               HISTORY_VALUES, load_ts=stamp)
+    batch = H.repair_first_flag(opened.unionByName(future), key)
+    return H.close_versions(history, batch, key, stamp)
+
+
+def empty_history(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], HISTORY_SCHEMA)
+
+
+def snapshot_days(movements: DataFrame) -> list[dt.date]:
+    """The distinct snapshot days, in order (one small row per day)."""
+    return [r[0] for r in movements.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
+
+
+def load_business_date(movements: DataFrame, history: DataFrame, as_of: dt.date) -> dt.date:
+    return H.business_date(movements.where(F.col("snapshot_date") <= H._d(as_of)), history,
+                           as_of).first()["day"]
+
+
+def replay_history(spark: SparkSession, tables_dir: str, through: dt.date | None = None
+                   ) -> tuple[DataFrame, list[tuple[dt.date, dt.date]]]:
+    """Replay every snapshot up to ``through`` day by day from an empty history.
+
+    Each day's result is checkpointed in the shared folder, so the plan never grows with
+    the number of days and a lost executor recomputes from the last day. Returns the
+    history and the (snapshot day, business date) of each load.
+    """
+    m = read_table(spark, tables_dir, "policy_movements")
+    history = empty_history(spark)
+    loads = []
+    for d in snapshot_days(m):
+        if through is not None and d > through:
+            break
+        bd = load_business_date(m, history, d)
+        history = cut_lineage(apply_snapshot(history, snapshot(m, d), bd, load_stamp(d)))
+        loads.append((d, bd))
+    return history, loads
+
+
+def build_policy_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The type-2 policy history after every daily snapshot has been applied."""
+    history, _ = replay_history(spark, tables_dir)
+    return history
+
+
+def business_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The business date the latest snapshot's load applies, given the history before it."""
+    m = read_table(spark, tables_dir, "policy_movements")
+    days = snapshot_days(m)
+    history, _ = replay_history(spark, tables_dir, through=days[-2] if len(days) > 1 else None)
+    if len(days) < 2:
+        history = empty_history(spark)
+    last = days[-1]
+    return H.business_date(m, history, last).select(
+        F.lit(last.isoformat()).cast("date").alias("snapshot_date"), F.col("day").alias("business_date"))
+
+
+def future_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Future (F) versions of the first load: policies signed before their start."""
+    m = read_table(spark, tables_dir, "policy_movements")
+    first = snapshot_days(m)[0]
+    hist = empty_history(spark)
+    bd = load_business_date(m, hist, first)
+    snap = snapshot(m, first).select("policy_id", *HISTORY_VALUES, booking_date().alias("booking"))
+    booked = snap.where(F.col("booking") <= H._d(bd))
+    diff = H.diff_snapshot(booked, hist.select("policy_id", *HISTORY_VALUES), "policy_id", TRACKED)
+    opened = H.open_versions(diff, "policy_id", bd, HISTORY_VALUES, NULLABLE, "booking",
+                             "effective_from", load_ts=load_stamp(first))
+    return H.future_versions(snap, opened, "policy_id", bd, "issue_date", "effective_from",
+                             HISTORY_VALUES, load_ts=load_stamp(first))
+
+
+def check_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Policies of the built history with no open version or not exactly one first version."""
+    return check_versions(build_policy_history(spark, tables_dir), "policy_id", "valid_to",
+                          "is_first", H.OPEN_END)
+
+
+def tombstone_deleted_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History up to the second-to-last snapshot, with policies missing from the last one
+    closed and reopened with status B on the last load's business date."""
+    m = read_table(spark, tables_dir, "policy_movements")
+    days = snapshot_days(m)
+    history, _ = replay_history(spark, tables_dir, through=days[-2])
+    bd = load_business_date(m, history, days[-1])
+    return H.tombstone_versions(history, snapshot(m, days[-1]), "policy_id", bd,
+                                load_stamp(days[-1]))
+
+
+def rollback_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full history with its last load undone (equal to the history before that load)."""
+    history, loads = replay_history(spark, tables_dir)
+    return H.rollback_load(history, load_stamp(loads[-1][0]))
+
+
+def redate_versions_after_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History where versions opened by the first load after a skipped day start on the
+    later of issue and effective date when that falls inside the skipped days."""
+    history, loads = replay_history(spark, tables_dir)
+    out = history
+    for (_, prev_bd), (_, bd) in zip(loads, loads[1:]):
+        if (bd - prev_bd).days > 1:
+            out = H.redate_versions(out, "policy_id", prev_bd, bd, "issue_date", "effective_from")
+    return out
+
+
+def backfill_history_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History whose missing birth dates and plates are filled from the snapshot row valid
+    at each version's end."""
+    m = read_table(spark, tables_dir, "policy_movements")
+    return H.backfill_history(build_policy_history(spark, tables_dir), m, "policy_id",
+                              ["birth_date", "plate"], mode="at_end")
