@@ -421,3 +421,32 @@ SELECT * FROM p1 a WHERE NOT EXISTS (
          OR (coalesce(b.quote_ts, TIMESTAMP '2050-12-31') = coalesce(a.quote_ts, TIMESTAMP '2050-12-31')
              AND b.quote_id < a.quote_id)))
 """
+
+
+def current_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Journeys of one rebuild, numbered from 1 (no previous run to carry ids from)."""
+    return number_journeys(run_journeys(Feeds(spark, tables_dir)), None).select(*JOURNEY_COLUMNS)
+
+
+def stage_facts(f: Feeds) -> DataFrame:
+    """One row per (stage, id): its date, channel, business, premium, holder and product."""
+    q = latest_quotes(f).select(
+        F.lit("C").alias("stage"), F.col("quote_id").cast(L.ID_TYPE).alias("id"),
+        F.col("generated_ts").alias("stage_ts"), code("channel").alias("channel"), "business_id",
+        "premium", clean_tax_id("tax_id").alias("tax_id"), "company",
+        F.lit(None).cast("string").alias("product"), F.lit(None).cast("bigint").alias("model_id"))
+    docs = []
+    for stage, rows in (("R", keep_earliest(estimate_scope_rows(f.operations, f.inspection_requests),
+                                            "doc_id", ["issue_ts"])),
+                        ("V", keep_latest(inspection_scope_rows(f.operations, f.inspection_requests),
+                                          "doc_id", ["issue_ts"]))):
+        docs.append(rows.select(
+            F.lit(stage).alias("stage"), F.col("doc_id").cast(L.ID_TYPE).alias("id"),
+            F.col("issue_ts").alias("stage_ts"), code("channel").alias("channel"), "business_id",
+            "premium", clean_tax_id("tax_id").alias("tax_id"), "company", "product", "model_id"))
+    p = policy_nodes(f).select("stage", "id", F.col("issued_ts").alias("stage_ts"), "channel")
+    pol = keep_latest(f.policy_movements, "policy_id", ["snapshot_date"]).select(
+        F.col("policy_id").cast(L.ID_TYPE).alias("id"), "business_id", "premium",
+        clean_tax_id("tax_id").alias("tax_id"), "company", "product", "model_id")
+    p = p.join(pol, "id")
+    return q.unionByName(docs[0]).unionByName(docs[1]).unionByName(p)
