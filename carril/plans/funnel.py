@@ -129,9 +129,18 @@ def policy_nodes(f: Feeds) -> DataFrame:
                     "distributor", "issue_date")
 
 
+POLICY_EXTRA = ["distributor", "issue_date"]
+
+
 def funnel_nodes(f: Feeds) -> DataFrame:
-    return (quote_nodes(f).unionByName(estimate_nodes(f)).unionByName(inspection_nodes(f))
-            .unionByName(policy_nodes(f).select(*NODE_COLUMNS)))
+    """All nodes of the funnel in one frame; policies also carry their product's
+    distributor and their issue day (NULL for the other stages)."""
+    extra = [F.lit(None).cast("string").alias("distributor"),
+             F.lit(None).cast("date").alias("issue_date")]
+    return (quote_nodes(f).select(*NODE_COLUMNS, *extra)
+            .unionByName(estimate_nodes(f).select(*NODE_COLUMNS, *extra))
+            .unionByName(inspection_nodes(f).select(*NODE_COLUMNS, *extra))
+            .unionByName(policy_nodes(f).select(*NODE_COLUMNS, *POLICY_EXTRA)))
 
 
 # ------------------------------------------------------------------------ explicit edges
@@ -216,12 +225,14 @@ def resolve_one_to_one(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _identity_columns(L.resolve_one_to_one(identity_edge_rows(Feeds(spark, tables_dir))))
 
 
-def match_candidates_frames(f: Feeds) -> tuple[DataFrame, DataFrame]:
+def match_candidates_frames(f: Feeds, nodes: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Sources (clean web quotes) and targets (estimates, inspections and own-network
-    policies with a known vehicle model) of inferred links."""
-    sources = identity_sources(f)
-    docs = estimate_nodes(f).unionByName(inspection_nodes(f))
-    p = policy_nodes(f).where(
+    policies with a known vehicle model) of inferred links, from the funnel's nodes."""
+    nodes = funnel_nodes(f) if nodes is None else nodes
+    sources = nodes.where((F.col("stage") == "C") & (F.col("channel") == "W")
+                          & F.col("error_code").isin(*QUOTE_ERRORS_ALLOWED)).select(*NODE_COLUMNS)
+    docs = nodes.where(F.col("stage").isin("R", "V")).select(*NODE_COLUMNS)
+    p = nodes.where(F.col("stage") == "P").where(
         (F.col("issue_date") >= F.lit(FUNNEL_START.date().isoformat()).cast("date"))
         & (F.col("id") < MAX_OWN_POLICY_ID) & (F.col("distributor") == OWN_NETWORK))
     # a policy without an issue time counts as issued at the end of its day
@@ -240,14 +251,14 @@ def match_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 FINGERPRINT = ["make", "model", "birth_month", "postcode", "company", "segment"]
 
 
-def fingerprint_edge_rows(f: Feeds) -> DataFrame:
+def fingerprint_edge_rows(f: Feeds, nodes: DataFrame | None = None) -> DataFrame:
     """Inferred edges on vehicle make and model, birth month and postcode, in scope."""
-    sources, targets = match_candidates_frames(f)
+    sources, targets = match_candidates_frames(f, nodes)
     return L.band_edges(sources, targets, FINGERPRINT, L.RULE_FINGERPRINT)
 
 
-def identity_candidate_rows(f: Feeds) -> DataFrame:
-    sources, targets = match_candidates_frames(f)
+def identity_candidate_rows(f: Feeds, nodes: DataFrame | None = None) -> DataFrame:
+    sources, targets = match_candidates_frames(f, nodes)
     return L.band_edges(sources, targets, ["tax_id", "company", "segment"], L.RULE_IDENTITY)
 
 
@@ -268,7 +279,8 @@ def all_edges(f: Feeds, nodes: DataFrame) -> DataFrame:
     explicit = L.edges_within_scope(explicit, nodes)
     shared = L.edges_by_shared_id(nodes.where(F.col("stage") == "R"),
                                   nodes.where(F.col("stage") == "V"))
-    return L.union_edges([explicit, shared, identity_candidate_rows(f), fingerprint_edge_rows(f)])
+    return L.union_edges([explicit, shared, identity_candidate_rows(f, nodes),
+                          fingerprint_edge_rows(f, nodes)])
 
 
 def cleaned_edges(f: Feeds, nodes: DataFrame) -> DataFrame:

@@ -56,14 +56,14 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/carril/{name}/{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a reliable checkpoint in the shared folder and return it.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder under the shared folder and read it back.
 
-    Used before a result is reused several times (funnel edges, history batches) so that
-    recomputation after an executor loss restarts from the checkpoint, and plans stay small.
+    Used before a result is reused several times (funnel nodes and edges, history batches):
+    the plan runs once, later stages start from the written table (so a lost executor never
+    forces recomputation from the raw feeds), and plans stay small. A reliable
+    ``checkpoint()`` would compute the plan twice (once to count, once to write).
     """
-    spark = df.sparkSession
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared_dir(spark))
-    return df.checkpoint(eager=True)
+    path = new_run_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

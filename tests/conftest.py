@@ -10,6 +10,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from carril.session import SESSION_DEFAULTS
@@ -20,15 +21,17 @@ def spark():
     builder = (SparkSession.builder.master("local[8]").appName("carril-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.driver.memory", "8g"))
     for k, v in SESSION_DEFAULTS.items():
         builder = builder.config(k, v)
+    # tests name their own shared folder only where the configuration names none
+    if not SparkConf().contains("spark.checkpoint.dir"):
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="carril-tests-"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        folder = tempfile.mkdtemp(prefix="carril-checkpoints-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
     yield session
     session.stop()
 
