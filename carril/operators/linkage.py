@@ -324,17 +324,20 @@ def assign_new_ids(current: DataFrame, mapping: DataFrame, previous: DataFrame,
     """
     kept = current.join(mapping, cur_id, "inner")
     fresh = current.join(mapping.select(cur_id), cur_id, "left_anti")
-    start = previous.agg(F.coalesce(F.max(prev_id), F.lit(0)).alias("__start"))
     key = F.struct(*[F.col(c) for c in order])
     b = F.pmod(F.xxhash64(*[F.col(c) for c in order]), F.lit(buckets))
     fresh = fresh.withColumn("__bucket", b)
     sizes = fresh.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__size"))
-    offsets = sizes.withColumn(
+    # the previous maximum enters as bucket -1, so every offset starts after it
+    start = previous.agg(F.lit(-1).cast(sizes.schema["__bucket"].dataType).alias("__bucket"),
+                         F.coalesce(F.max(prev_id), F.lit(0)).cast("bigint").alias("__size"))
+    offsets = sizes.unionByName(start).withColumn(
         "__offset", F.sum("__size").over(Window.orderBy("__bucket").rowsBetween(
-            Window.unboundedPreceding, -1))).select("__bucket", F.coalesce("__offset", F.lit(0)).alias("__offset"))
+            Window.unboundedPreceding, -1))).where(F.col("__bucket") >= 0).select(
+        "__bucket", "__offset")
     ranked = fresh.withColumn("__rank", F.row_number().over(
         Window.partitionBy("__bucket").orderBy(key)))
-    numbered = (ranked.join(F.broadcast(offsets), "__bucket").crossJoin(F.broadcast(start))
-                .withColumn(prev_id, (F.col("__start") + F.col("__offset") + F.col("__rank")).cast("bigint"))
-                .drop("__bucket", "__offset", "__rank", "__start"))
+    numbered = (ranked.join(F.broadcast(offsets), "__bucket")
+                .withColumn(prev_id, (F.col("__offset") + F.col("__rank")).cast("bigint"))
+                .drop("__bucket", "__offset", "__rank"))
     return kept.unionByName(numbered.select(*kept.columns))

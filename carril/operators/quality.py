@@ -16,12 +16,24 @@ class LoadCheckError(RuntimeError):
     """A load check failed; the load must not be published."""
 
 
+def side_by_side(frames: Sequence[DataFrame]) -> DataFrame:
+    """Put one-row results with distinct column names beside each other in one row.
+
+    The rows are stacked (each column is set in one frame only) and folded by a global
+    aggregate, so no join is needed.
+    """
+    stacked = frames[0]
+    for f in frames[1:]:
+        stacked = stacked.unionByName(f, allowMissingColumns=True)
+    return stacked.agg(*[F.max(c).alias(c) for c in stacked.columns])
+
+
 def reconcile_counts(source_rows: DataFrame, target_rows: DataFrame) -> DataFrame:
     """One row comparing two counts; ``source_rows``/``target_rows`` are one-row frames
     holding a single count column each."""
     s = source_rows.select(F.col(source_rows.columns[0]).alias("source_rows"))
     t = target_rows.select(F.col(target_rows.columns[0]).alias("target_rows"))
-    return s.crossJoin(t).withColumn("ok", F.col("source_rows") == F.col("target_rows"))
+    return side_by_side([s, t]).withColumn("ok", F.col("source_rows") == F.col("target_rows"))
 
 
 def require_ok(result: DataFrame, flag: str = "ok") -> DataFrame:
@@ -65,10 +77,10 @@ def reconcile_ledger(ledger: DataFrame, actual_rows: DataFrame, entity: str,
     led = ledger.where(F.col(entity_col) == entity)
     top = rows_at_max(led, entity_col, current_col).agg(F.sum(current_col).alias("c"))
     deletes = led.agg(F.sum(deleted_col).alias("d"))
-    expected = top.crossJoin(deletes).select(
-        (F.coalesce("c", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("bigint").alias("expected_rows"))
     actual = actual_rows.select(F.col(actual_rows.columns[0]).cast("bigint").alias("actual_rows"))
-    return (expected.crossJoin(actual)
+    return (side_by_side([top, deletes, actual])
+            .withColumn("expected_rows",
+                        (F.coalesce("c", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("bigint"))
             .withColumn("entity", F.lit(entity))
             .withColumn("ok", F.col("expected_rows") == F.col("actual_rows"))
             .select("entity", "expected_rows", "actual_rows", "ok"))
@@ -99,10 +111,18 @@ def latest_check_status(results: DataFrame, required: DataFrame, since: dt.datet
     per_table = latest.groupBy(*ks).agg(
         F.count(F.lit(1)).alias("checks"),
         F.bool_or(F.upper(F.trim(F.col(result_col))) == error_value).alias("any_error"))
-    return (required.select(*ks).distinct().join(per_table, ks, "left")
-            .withColumn("checks", F.coalesce("checks", F.lit(0)))
+    # the required list and the per-table results are stacked and folded per table, so a
+    # required table without results still gets its row
+    wanted = required.select(*ks, F.lit(0).cast("bigint").alias("checks"),
+                             F.lit(None).cast("boolean").alias("any_error"),
+                             F.lit(True).alias("__required"))
+    stacked = per_table.withColumn("__required", F.lit(False)).unionByName(wanted)
+    return (stacked.groupBy(*ks)
+            .agg(F.sum("checks").alias("checks"), F.bool_or("any_error").alias("any_error"),
+                 F.bool_or("__required").alias("__required"))
+            .where("__required")
             .withColumn("failed", (F.col("checks") == 0) | F.coalesce("any_error", F.lit(False)))
-            .drop("any_error"))
+            .drop("any_error", "__required"))
 
 
 def table_freshness(tables: Mapping[str, DataFrame], ts_col: str = "load_ts") -> DataFrame:
