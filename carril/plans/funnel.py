@@ -377,6 +377,31 @@ def stable_journey_ids(spark: SparkSession, tables_dir: str,
         "journey_id", "carried", "quote_id", "estimate_id", "inspection_id", "policy_id")
 
 
+def journey_checks(spark: SparkSession, tables_dir: str,
+                   previous_cutoff: dt.datetime | str | None = DEFAULT_PREVIOUS_RUN) -> DataFrame:
+    """Integrity of the rebuilt journey table: one row per check with its violation count.
+
+    ``duplicate_journey_id``: ids held by more than one journey (a three-way merge keeps
+    two old ids on one journey, see ``retire_merged_ids``). ``node_in_several_journeys``:
+    (stage, id) nodes reached by more than one journey. ``orphan_<stage>``: stage ids that
+    exist in no node table of the run. ``empty_journey``: journeys with no stage id.
+    """
+    journeys = cut_lineage(build_journeys(spark, tables_dir, previous_cutoff), "journeys")
+    nodes = funnel_nodes(Feeds(spark, tables_dir)).select("stage", "id").distinct()
+    per_node = L.journey_nodes(journeys, "journey_id")
+    dup_ids = journeys.groupBy("journey_id").count().where("count > 1").agg(
+        F.count(F.lit(1)).alias("violations")).select(F.lit("duplicate_journey_id").alias("check"), "violations")
+    shared = per_node.groupBy("stage", "id").agg(F.count_distinct("journey_id").alias("n")).where(
+        "n > 1").agg(F.count(F.lit(1)).alias("violations")).select(
+        F.lit("node_in_several_journeys").alias("check"), "violations")
+    orphans = (per_node.join(nodes, ["stage", "id"], "left_anti")
+               .groupBy(F.concat(F.lit("orphan_"), F.col("stage")).alias("check"))
+               .agg(F.count(F.lit(1)).alias("violations")))
+    empty = journeys.where(F.coalesce(*[F.col(c) for c in L.JOURNEY_STAGE_COLS.values()]).isNull()).agg(
+        F.count(F.lit(1)).alias("violations")).select(F.lit("empty_journey").alias("check"), "violations")
+    return dup_ids.unionByName(shared).unionByName(orphans).unionByName(empty)
+
+
 # Reference SQL (DuckDB dialect) stating the exact funnel steps.
 
 EXPLICIT_EDGES_SQL = """

@@ -35,6 +35,16 @@ def diff_policy_snapshot(spark: SparkSession, tables_dir: str,
     return diff.select("policy_id", "change")
 
 
+def diff_policy_snapshot_by_hash(spark: SparkSession, tables_dir: str,
+                                 prev_day: dt.date | str = dt.date(2018, 12, 28),
+                                 cur_day: dt.date | str = dt.date(2018, 12, 30)) -> DataFrame:
+    """Label each policy new, changed or vanished between two full snapshots by comparing
+    one checksum of the tracked columns per row (strict: no NULL sentinels, case counts)."""
+    m = read_table(spark, tables_dir, "policy_movements")
+    return H.diff_by_hash(snapshot(m, as_date(cur_day)), snapshot(m, as_date(prev_day)),
+                          "policy_id", list(TRACKED))
+
+
 DIFF_POLICY_SNAPSHOT_SQL = """
 WITH p AS (SELECT * FROM policy_movements WHERE snapshot_date = DATE '2018-12-28'),
 c AS (SELECT * FROM policy_movements WHERE snapshot_date = DATE '2018-12-30')
@@ -59,6 +69,23 @@ WHERE upper(rtrim(coalesce(c.status, ''))) <> upper(rtrim(coalesce(p.status, '')
    OR coalesce(c.premium, 0) <> coalesce(p.premium, 0)
 """
 
+# Checksum diff: any difference in a tracked value, NULL counting as its own value.
+DIFF_POLICY_SNAPSHOT_BY_HASH_SQL = """
+WITH p AS (SELECT * FROM policy_movements WHERE snapshot_date = DATE '2018-12-28'),
+c AS (SELECT * FROM policy_movements WHERE snapshot_date = DATE '2018-12-30')
+SELECT c.policy_id, 'new' AS change FROM c WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.policy_id = c.policy_id)
+UNION ALL
+SELECT p.policy_id, 'vanished' FROM p WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.policy_id = p.policy_id)
+UNION ALL
+SELECT c.policy_id, 'changed' FROM c JOIN p USING (policy_id)
+WHERE c.status IS DISTINCT FROM p.status OR c.product IS DISTINCT FROM p.product
+   OR c.tax_id IS DISTINCT FROM p.tax_id OR c.postcode IS DISTINCT FROM p.postcode
+   OR c.birth_date IS DISTINCT FROM p.birth_date OR c.plate IS DISTINCT FROM p.plate
+   OR c.model_id IS DISTINCT FROM p.model_id OR c.company IS DISTINCT FROM p.company
+   OR c.business_id IS DISTINCT FROM p.business_id OR c.effective_from IS DISTINCT FROM p.effective_from
+   OR c.effective_to IS DISTINCT FROM p.effective_to OR c.premium IS DISTINCT FROM p.premium
+"""
+
 
 # ------------------------------------------------------------------ daily history load
 
