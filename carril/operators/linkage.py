@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from carril.functions.codes import NULL_ORDER_DATE
-from carril.operators.joins import join_time_band
+from carril.operators.joins import earliest_in_band, join_time_band
 from carril.operators.windows import first_per_key
 
 ID_TYPE = "decimal(20,0)"
@@ -129,6 +129,32 @@ def band_edges(sources: DataFrame, targets: DataFrame, match_cols: Sequence[str]
                  F.col("t_id"), F.col("t_ts"), rule, True)
 
 
+def earliest_band_edges(sources: DataFrame, targets: DataFrame, match_cols: Sequence[str],
+                        rule: int) -> DataFrame:
+    """Per source, only the edge ``band_edges`` would rank first: the earliest target by
+    (time, stage, id) inside the window of its channel class.
+
+    The first pass of ``resolve_one_to_one`` keeps exactly this edge among a rule's
+    candidates of one source, so feeding it these edges instead of all candidates gives the
+    same journeys, while no (source, target) pair list is ever produced.
+    """
+    s = sources.select(F.col("stage").alias("s_stage"), F.col("id").alias("s_id"),
+                       F.col("issued_ts").alias("s_ts"),
+                       *[F.col(c).alias(f"s_{c}") for c in match_cols])
+    t = targets.where(F.col("channel").isNotNull()).select(
+        F.col("stage").alias("t_stage"), F.col("id").alias("t_id"), F.col("issued_ts").alias("t_ts"),
+        F.col("channel").alias("t_channel"), *[F.col(c).alias(f"t_{c}") for c in match_cols])
+    keys = [(f"s_{c}", f"t_{c}") for c in match_cols]
+    web = earliest_in_band(s, t.where(F.col("t_channel") == "W"), keys, "s_ts", "t_ts",
+                           ["t_stage", "t_id"], WEB_WINDOW_DAYS * 86400, ["s_stage", "s_id"])
+    other = earliest_in_band(s, t.where(F.col("t_channel") != "W"), keys, "s_ts", "t_ts",
+                             ["t_stage", "t_id"], OTHER_WINDOW_DAYS * 86400, ["s_stage", "s_id"])
+    best = (web.unionByName(other).groupBy("s_stage", "s_id", "s_ts")
+            .agg(F.min(F.struct("t_ts", "t_stage", "t_id")).alias("__t")))
+    return edges(best, F.col("s_stage"), F.col("s_id"), F.col("s_ts"), F.col("__t.t_stage"),
+                 F.col("__t.t_id"), F.col("__t.t_ts"), rule, True)
+
+
 def repair_edge_endpoints(e: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Relabel an R end that is no estimate but is an inspection as V, then drop edges with
     an end missing from its stage's nodes. Returns ``(edges, drop counts by side and stage)``."""

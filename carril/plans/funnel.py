@@ -203,12 +203,13 @@ def identity_sources(f: Feeds) -> DataFrame:
                                 & F.col("error_code").isin(*QUOTE_ERRORS_ALLOWED))
 
 
-def identity_edge_rows(f: Feeds) -> DataFrame:
-    """Web quotes to estimates of the same tax id, company and segment within the window."""
+def identity_edge_rows(f: Feeds, earliest_only: bool = False) -> DataFrame:
+    """Web quotes to estimates of the same tax id, company and segment within the window;
+    ``earliest_only`` keeps each quote's first-ranked estimate only."""
     ops = keep_earliest(issue_operations(f.operations), "doc_id", ["issue_ts"])
     targets = _document_nodes(ops, "R", f)
-    return L.band_edges(identity_sources(f), targets, ["tax_id", "company", "segment"],
-                        L.RULE_IDENTITY)
+    band = L.earliest_band_edges if earliest_only else L.band_edges
+    return band(identity_sources(f), targets, ["tax_id", "company", "segment"], L.RULE_IDENTITY)
 
 
 def _identity_columns(e: DataFrame) -> DataFrame:
@@ -221,8 +222,12 @@ def edges_by_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resolve_one_to_one(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Identity edges reduced to one estimate per quote, then one quote per estimate."""
-    return _identity_columns(L.resolve_one_to_one(identity_edge_rows(Feeds(spark, tables_dir))))
+    """Identity edges reduced to one estimate per quote, then one quote per estimate.
+
+    The first pass is computed without listing the candidate pairs: each quote's earliest
+    estimate in its window comes from ``earliest_band_edges``."""
+    edges = identity_edge_rows(Feeds(spark, tables_dir), earliest_only=True)
+    return _identity_columns(L.resolve_one_to_one(edges))
 
 
 def match_candidates_frames(f: Feeds, nodes: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
@@ -251,15 +256,20 @@ def match_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 FINGERPRINT = ["make", "model", "birth_month", "postcode", "company", "segment"]
 
 
-def fingerprint_edge_rows(f: Feeds, nodes: DataFrame | None = None) -> DataFrame:
-    """Inferred edges on vehicle make and model, birth month and postcode, in scope."""
+def fingerprint_edge_rows(f: Feeds, nodes: DataFrame | None = None,
+                          earliest_only: bool = False) -> DataFrame:
+    """Inferred edges on vehicle make and model, birth month and postcode, in scope;
+    ``earliest_only`` keeps each source's first-ranked edge only."""
     sources, targets = match_candidates_frames(f, nodes)
-    return L.band_edges(sources, targets, FINGERPRINT, L.RULE_FINGERPRINT)
+    band = L.earliest_band_edges if earliest_only else L.band_edges
+    return band(sources, targets, FINGERPRINT, L.RULE_FINGERPRINT)
 
 
-def identity_candidate_rows(f: Feeds, nodes: DataFrame | None = None) -> DataFrame:
+def identity_candidate_rows(f: Feeds, nodes: DataFrame | None = None,
+                            earliest_only: bool = False) -> DataFrame:
     sources, targets = match_candidates_frames(f, nodes)
-    return L.band_edges(sources, targets, ["tax_id", "company", "segment"], L.RULE_IDENTITY)
+    band = L.earliest_band_edges if earliest_only else L.band_edges
+    return band(sources, targets, ["tax_id", "company", "segment"], L.RULE_IDENTITY)
 
 
 def edges_by_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -273,18 +283,21 @@ def edges_by_shared_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------------------ journeys
 
-def all_edges(f: Feeds, nodes: DataFrame) -> DataFrame:
+def all_edges(f: Feeds, nodes: DataFrame, earliest_only: bool = False) -> DataFrame:
+    """Explicit, note, shared-id and inferred edges. With ``earliest_only`` each source
+    keeps only its first-ranked inferred edge per rule, which is all that one-to-one
+    resolution can keep (see ``earliest_band_edges``)."""
     explicit = L.union_edges([explicit_edge_rows(f.quote_requests, f.policy_links),
                               note_edge_rows(f.inspection_requests)])
     explicit = L.edges_within_scope(explicit, nodes)
     shared = L.edges_by_shared_id(nodes.where(F.col("stage") == "R"),
                                   nodes.where(F.col("stage") == "V"))
-    return L.union_edges([explicit, shared, identity_candidate_rows(f, nodes),
-                          fingerprint_edge_rows(f, nodes)])
+    return L.union_edges([explicit, shared, identity_candidate_rows(f, nodes, earliest_only),
+                          fingerprint_edge_rows(f, nodes, earliest_only)])
 
 
-def cleaned_edges(f: Feeds, nodes: DataFrame) -> DataFrame:
-    repaired, _ = L.repair_edge_endpoints(all_edges(f, nodes), nodes)
+def cleaned_edges(f: Feeds, nodes: DataFrame, earliest_only: bool = False) -> DataFrame:
+    repaired, _ = L.repair_edge_endpoints(all_edges(f, nodes, earliest_only), nodes)
     return L.dedupe_edges(L.backfill_edge_times(repaired, nodes))
 
 
@@ -294,7 +307,8 @@ def clean_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resolved_edges(f: Feeds, nodes: DataFrame) -> DataFrame:
-    return cut_lineage(L.resolve_one_to_one(cut_lineage(cleaned_edges(f, nodes))))
+    cleaned = cut_lineage(cleaned_edges(f, nodes, earliest_only=True), "funnel_edges")
+    return cut_lineage(L.resolve_one_to_one(cleaned), "funnel_resolved")
 
 
 def chain_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -310,7 +324,7 @@ def singleton_candidates(nodes: DataFrame) -> DataFrame:
 
 def run_journeys(f: Feeds) -> DataFrame:
     """Journeys of one run with a temporary id (root stage and id)."""
-    nodes = cut_lineage(funnel_nodes(f))
+    nodes = cut_lineage(funnel_nodes(f), "funnel_nodes")
     chained = L.chain_journeys(resolved_edges(f, nodes))
     journeys = L.add_singleton_journeys(chained, singleton_candidates(nodes))
     return journeys.withColumn("temp_id", F.concat_ws(":", "root_stage", F.col("root_id").cast("string")))

@@ -8,6 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from carril.operators.joins import (
+    earliest_in_band,
     exclude_quarantined,
     join_asof_tiered,
     join_time_band,
@@ -43,6 +44,33 @@ def test_band_join_equals_brute_force(spark):
     assert want  # the case is not empty
 
 
+def test_earliest_in_band_equals_brute_force(spark):
+    rnd = random.Random(5)
+    src = [(i, rnd.choice(["a", "b", None]),
+            T0 + dt.timedelta(days=rnd.randint(0, 100), hours=rnd.randint(0, 23))) for i in range(300)]
+    src.append((999, "a", None))
+    tgt = [(rnd.choice("RVP"), j, rnd.choice(["a", "b", "c"]),
+            T0 + dt.timedelta(days=rnd.randint(0, 110), hours=rnd.choice([0, rnd.randint(0, 23)])))
+           for j in range(300)]
+    # targets at exactly a source's time count, and equal times are settled by stage and id
+    tgt += [("R", 1000 + i, s[1] or "a", s[2]) for i, s in enumerate(src[:20])]
+    tgt += [("P", 2000 + i, s[1] or "a", s[2]) for i, s in enumerate(src[:5])]
+    s_df = spark.createDataFrame(src, "sid int, k string, sts timestamp_ntz")
+    t_df = spark.createDataFrame(tgt, "stage string, tid int, tk string, tts timestamp_ntz")
+    for days in (7, 89):
+        got = earliest_in_band(s_df, t_df, [("k", "tk")], "sts", "tts", ["stage", "tid"],
+                               days * 86400, ["sid"])
+        want = []
+        for sid, k, sts in src:
+            c = [(tts, st, tid) for st, tid, tk, tts in tgt
+                 if k is not None and sts is not None and k == tk
+                 and sts <= tts <= sts + dt.timedelta(days=days)]
+            if c:
+                want.append((sid, min(c)[1], min(c)[2]))
+        assert _rows(got, "sid", "stage", "tid") == sorted(want)
+        assert want
+
+
 def test_asof_tiers_prefer_close_then_latest(spark):
     left = spark.createDataFrame([(1, T0), (2, T0), (3, T0), (4, T0), (5, None)],
                                  "k int, ts timestamp_ntz")
