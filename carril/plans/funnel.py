@@ -354,9 +354,12 @@ def number_journeys(current: DataFrame, previous: DataFrame | None,
 
 
 def build_journey_table(spark: SparkSession, tables_dir: str, previous_cutoff: dt.datetime | None,
-                        run_ts: dt.datetime) -> tuple[DataFrame, DataFrame | None]:
+                        run_ts: dt.datetime, previous_path: str | None = None
+                        ) -> tuple[DataFrame, DataFrame | None]:
     previous = None
-    if previous_cutoff is not None:
+    if previous_path is not None:
+        previous = spark.read.parquet(previous_path).select(*JOURNEY_COLUMNS)
+    elif previous_cutoff is not None:
         previous = cut_lineage(number_journeys(run_journeys(Feeds(spark, tables_dir, previous_cutoff)),
                                                None).select(*JOURNEY_COLUMNS))
     current = number_journeys(run_journeys(Feeds(spark, tables_dir)), previous)
@@ -370,13 +373,16 @@ DEFAULT_RUN_TS = dt.datetime(2018, 12, 31)
 
 def build_journeys(spark: SparkSession, tables_dir: str,
                    previous_cutoff: dt.datetime | str | None = DEFAULT_PREVIOUS_RUN,
-                   run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+                   run_ts: dt.datetime = DEFAULT_RUN_TS,
+                   previous_path: str | None = None) -> DataFrame:
     """Full rebuild of the funnel with ids carried from the previous run.
 
-    The previous run is the same rebuild over the feeds as they were loaded up to
+    The previous run is the journey table written by the last rebuild (``previous_path``),
+    or, without one, the same rebuild over the feeds as they were loaded up to
     ``previous_cutoff``; its journeys keep their ids when they still exist.
     """
-    out, _ = build_journey_table(spark, tables_dir, as_datetime(previous_cutoff), run_ts)
+    out, _ = build_journey_table(spark, tables_dir, as_datetime(previous_cutoff), run_ts,
+                                 previous_path)
     return out
 
 

@@ -112,3 +112,14 @@ def test_new_ids_are_gap_free_and_repeatable(spark):
                                                           buckets=16).collect()}
     assert sorted(a.values()) == list(range(1, 300))
     assert a == b
+
+
+def test_rebuild_from_a_written_table_keeps_every_id(spark, sf_small, tmp_path):
+    from carril.plans import funnel
+
+    first = funnel.build_journeys(spark, sf_small, previous_cutoff=None)
+    first.write.parquet(str(tmp_path / "journeys"))
+    again = funnel.build_journeys(spark, sf_small, previous_path=str(tmp_path / "journeys"))
+    cols = ["journey_id", "quote_id", "estimate_id", "inspection_id", "policy_id"]
+    # the same feeds rebuilt over their own previous table change no id
+    assert sorted(again.select(*cols).collect()) == sorted(first.select(*cols).collect())
