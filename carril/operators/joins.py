@@ -301,18 +301,29 @@ def join_alternative_keys(left: DataFrame, right: DataFrame,
                           ) -> DataFrame:
     """Match each left row to right rows by any of several composite keys; keep the best.
 
-    Each key set is a list of (left expression, right expression) pairs. The candidates of
-    all key sets are stacked and, per left id, the first by ``order`` (over right columns)
-    wins. Left rows without a match are not returned (see ``union_unmatched``).
+    Each key set is a list of (left expression, right expression) pairs. Per left id, the
+    first match by ``order`` (over right columns), then by key set, wins. Left rows without a
+    match are not returned (see ``union_unmatched``).
+
+    ``order`` depends on the right row only, so the best right row of each key is found
+    first (``row_number() == 1`` per key, limited on both sides of the shuffle) and each left
+    row meets at most one candidate per key set: a key shared by many rows on both sides
+    never produces their pairs.
     """
     matches = None
     for i, pairs in enumerate(key_sets):
+        rk = [f"__rk{i}_{j}" for j in range(len(pairs))]
+        r = right.withColumns({name: rc for name, (_, rc) in zip(rk, pairs)})
+        for name in rk:
+            r = r.where(F.col(name).isNotNull())
+        best = (r.withColumn("__rn", F.row_number().over(Window.partitionBy(*rk).orderBy(*order)))
+                .where("__rn = 1").select(*rk, *right_cols))
         cond = None
-        for lc, rc in pairs:
-            c = lc == rc
+        for (lc, _), name in zip(pairs, rk):
+            c = lc == best[name]
             cond = c if cond is None else cond & c
-        m = left.join(right, cond, "inner").select(
-            left[left_id].alias(left_id), *[right[c] for c in right_cols],
+        m = left.join(best, cond, "inner").select(
+            left[left_id].alias(left_id), *[best[c] for c in right_cols],
             F.lit(i).alias("__key_set"))
         matches = m if matches is None else matches.unionByName(m)
     w = Window.partitionBy(left_id).orderBy(*order, F.col("__key_set"))

@@ -115,7 +115,8 @@ def link_simulations(sims: DataFrame, requests: DataFrame) -> DataFrame:
         key_sets=[[(s["session_id"], r["r_session"])],
                   [(s["s_tax"], r["r_tax"]), (s["s_post"], r["r_post"]), (s["s_comp"], r["r_comp"])]],
         left_id="sim_id",
-        order=[F.col("request_ts").desc_nulls_last(), F.col("linked_quote_id").desc()],
+        order=[F.col("request_ts").desc_nulls_last(), F.col("linked_quote_id").desc(),
+               F.col("request_id").desc()],
         right_cols=["linked_quote_id", "request_id", "request_ts"])
     return union_unmatched(matched, sims.select("sim_id").distinct(), "sim_id",
                            {"linked_quote_id": None, "request_id": 0, "request_ts": None}).select(

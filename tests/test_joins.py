@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from carril.operators.joins import (
     earliest_in_band,
     exclude_quarantined,
+    join_alternative_keys,
     join_asof_tiered,
     join_time_band,
     join_unless_superseded,
@@ -136,3 +137,23 @@ def test_most_specific_level_wins_per_row(spark):
                                order_col="product")
     # type 10 alone has two rows (P10, P10A); the smallest product is taken at that level
     assert _rows(got, "id", "product") == [(1, "P10A"), (2, "P10"), (3, "ZZ"), (4, "ZZ")]
+
+
+def test_alternative_keys_pick_the_newest_match_per_row(spark):
+    rnd = random.Random(11)
+    # one hot holder shares key set 2 with most rows on both sides
+    left = [(i, rnd.choice(["s1", "s2", None]), rnd.choice(["hot", "hot", "x", None])) for i in range(80)]
+    right = [(j, rnd.choice(["s1", "s2", "s3", None]), rnd.choice(["hot", "hot", "y", None]),
+              T0 + dt.timedelta(hours=rnd.choice([1, 2, 3])) if j % 7 else None) for j in range(60)]
+    l_df = spark.createDataFrame(left, "lid int, ses string, tax string")
+    r_df = spark.createDataFrame(right, "rid int, r_ses string, r_tax string, ts timestamp_ntz")
+    got = join_alternative_keys(
+        l_df, r_df, [[(l_df["ses"], r_df["r_ses"])], [(l_df["tax"], r_df["r_tax"])]], "lid",
+        [F.col("ts").desc_nulls_last(), F.col("rid").desc()], ["rid", "ts"])
+    want = []
+    for lid, ses, tax in left:
+        cands = [(ts is not None, ts or T0, rid) for rid, rs, rt, ts in right
+                 if (ses is not None and ses == rs) or (tax is not None and tax == rt)]
+        if cands:
+            want.append((lid, max(cands)[2]))
+    assert _rows(got, "lid", "rid") == sorted(want)
