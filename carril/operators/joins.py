@@ -333,43 +333,45 @@ def join_alternative_keys(left: DataFrame, right: DataFrame,
 
 def earliest_in_band(sources: DataFrame, targets: DataFrame, keys: Sequence[tuple[str, str]],
                      source_ts: str, target_ts: str, target_order: Sequence[str],
-                     width_seconds: int, source_id: Sequence[str], buckets_per_width: int = 6
+                     width_seconds: int, source_id: Sequence[str], bucket_seconds: int = 6 * 3600
                      ) -> DataFrame:
     """Per source row, the first target (by ``target_ts`` then ``target_order``) with equal
     keys and ``source_ts <= target_ts <= source_ts + width``; sources without one are left out.
 
     It gives the same winner as a band join followed by a per-source minimum, without
-    producing the pairs: time is cut into buckets of ``width / buckets_per_width``.
+    producing the pairs. Time is cut into buckets of ``bucket_seconds``:
 
     * Inside the source's own bucket, sources and targets of one (key, bucket) are sorted by
       descending time and a running minimum over the targets seen so far gives each source
-      the earliest target at or after it. The running frame streams through the sorted rows.
-    * The later buckets the band can reach are probed through a table holding one minimum
-      per (key, bucket), a partial aggregation, so a hot key costs one row per bucket.
+      the earliest target at or after it. A hot key is spread over its buckets.
+    * For the later buckets, the targets are reduced to one minimum per (key, bucket) (a
+      partial aggregation), and a range window over each key's buckets gives every bucket
+      the smallest minimum of the buckets the band can reach after it. That table has at
+      most one row per key and bucket, and each source looks up one row in it.
 
     Every target of a later bucket is later than every target of the source's own bucket,
-    so the overall minimum of these candidates, if inside the band, is the answer.
-    ``source_id`` columns identify a source row; the output holds them, ``source_ts`` and
-    the winning target's ``target_ts`` and ``target_order`` columns.
+    so the first candidate found, if inside the band, is the answer. ``source_id`` columns
+    identify a source row; the output holds them, ``source_ts`` and the winning target's
+    ``target_ts`` and ``target_order`` columns.
     """
-    bucket_us = max(width_seconds * 1_000_000 // buckets_per_width, 1)
+    bucket_us = max(int(bucket_seconds) * 1_000_000, 1)
+    reach = -(-int(width_seconds) * 1_000_000 // bucket_us)   # buckets after the source's own
     s_keys = [sk for sk, _ in keys]
     t_keys = [tk for _, tk in keys]
     order = [target_ts, *target_order]
 
-    def bucket(ts_col: str) -> Column:
-        return F.floor(F.unix_micros(F.col(ts_col).cast("timestamp")) / bucket_us)
+    def bucket(c: Column) -> Column:
+        return F.floor(F.unix_micros(c.cast("timestamp")) / bucket_us)
 
     src = sources.where(F.col(source_ts).isNotNull()).select(
         *[F.col(k).alias(f"__k{i}") for i, k in enumerate(s_keys)], *source_id, source_ts)
-    for i in range(len(keys)):
-        src = src.where(F.col(f"__k{i}").isNotNull())
     tgt = targets.where(F.col(target_ts).isNotNull()).select(
         *[F.col(k).alias(f"__k{i}") for i, k in enumerate(t_keys)],
         F.struct(*[F.col(c) for c in order]).alias("__t"))
-    for i in range(len(keys)):
-        tgt = tgt.where(F.col(f"__k{i}").isNotNull())
     kcols = [f"__k{i}" for i in range(len(keys))]
+    for k in kcols:
+        src = src.where(F.col(k).isNotNull())
+        tgt = tgt.where(F.col(k).isNotNull())
 
     # candidates inside the source's own bucket: running minimum over descending time,
     # targets placed before sources of the same time so that they count
@@ -377,21 +379,22 @@ def earliest_in_band(sources: DataFrame, targets: DataFrame, keys: Sequence[tupl
                                 "__time": F.col(source_ts), "__kind": F.lit(1)})
                .unionByName(tgt.withColumns({"__time": F.col("__t")[target_ts], "__kind": F.lit(0)}),
                             allowMissingColumns=True)
-               .withColumn("__b", bucket("__time")))
+               .withColumn("__b", bucket(F.col("__time"))))
     w = (Window.partitionBy(*kcols, "__b").orderBy(F.col("__time").desc(), F.col("__kind"))
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     own = (stacked.withColumn("__cand", F.min("__t").over(w)).where(F.col("__kind") == 1)
            .select(*kcols, *source_id, source_ts, "__b", "__cand"))
 
-    # candidates in the later buckets the band reaches: one minimum per (key, bucket)
-    minima = tgt.groupBy(*kcols, bucket(f"__t.{target_ts}").alias("__pb")).agg(
+    # candidates in the later buckets: per (key, bucket) the smallest target minimum of the
+    # next ``reach`` buckets, over the buckets holding targets or sources
+    minima = tgt.groupBy(*kcols, bucket(F.col("__t")[target_ts]).alias("__b")).agg(
         F.min("__t").alias("__bmin"))
-    probes = own.select(*kcols, *source_id, F.explode(F.sequence(
-        F.col("__b") + 1, F.col("__b") + buckets_per_width)).alias("__pb"))
-    later = (probes.join(minima, [*kcols, "__pb"], "inner").groupBy(*source_id)
-             .agg(F.min("__bmin").alias("__later")))
+    grid = (minima.unionByName(own.select(*kcols, "__b").distinct(), allowMissingColumns=True)
+            .groupBy(*kcols, "__b").agg(F.min("__bmin").alias("__bmin")))
+    ahead = Window.partitionBy(*kcols).orderBy("__b").rangeBetween(1, reach)
+    later = grid.select(*kcols, "__b", F.min("__bmin").over(ahead).alias("__later"))
 
-    best = own.join(later, list(source_id), "left").withColumn(
+    best = own.join(later, [*kcols, "__b"], "left").withColumn(
         "__best", F.coalesce(F.col("__cand"), F.col("__later")))
     limit = F.col(source_ts) + F.make_dt_interval(secs=F.lit(width_seconds))
     best = best.where(F.col("__best").isNotNull() & (F.col("__best")[target_ts] <= limit))

@@ -58,9 +58,9 @@ def test_earliest_in_band_equals_brute_force(spark):
     tgt += [("P", 2000 + i, s[1] or "a", s[2]) for i, s in enumerate(src[:5])]
     s_df = spark.createDataFrame(src, "sid int, k string, sts timestamp_ntz")
     t_df = spark.createDataFrame(tgt, "stage string, tid int, tk string, tts timestamp_ntz")
-    for days in (7, 89):
+    for days, bucket_hours in ((7, 1), (7, 6), (89, 6), (89, 24 * 40), (7, 24 * 7)):
         got = earliest_in_band(s_df, t_df, [("k", "tk")], "sts", "tts", ["stage", "tid"],
-                               days * 86400, ["sid"])
+                               days * 86400, ["sid"], bucket_seconds=bucket_hours * 3600)
         want = []
         for sid, k, sts in src:
             c = [(tts, st, tid) for st, tid, tk, tts in tgt
