@@ -123,3 +123,13 @@ def test_rebuild_from_a_written_table_keeps_every_id(spark, sf_small, tmp_path):
     cols = ["journey_id", "quote_id", "estimate_id", "inspection_id", "policy_id"]
     # the same feeds rebuilt over their own previous table change no id
     assert sorted(again.select(*cols).collect()) == sorted(first.select(*cols).collect())
+
+
+def test_rebuilt_journeys_hold_each_node_once(spark, sf_small):
+    from carril.plans import funnel
+
+    checks = {r.check: r.violations for r in funnel.journey_checks(spark, sf_small).collect()}
+    assert checks["node_in_several_journeys"] == 0
+    assert checks["duplicate_journey_id"] == 0
+    assert checks["empty_journey"] == 0
+    assert not [c for c, n in checks.items() if c.startswith("orphan_") and n]
