@@ -349,8 +349,10 @@ def earliest_in_band(sources: DataFrame, targets: DataFrame, keys: Sequence[tupl
       the smallest minimum of the buckets the band can reach after it. That table has at
       most one row per key and bucket, and each source looks up one row in it.
 
-    Every target of a later bucket is later than every target of the source's own bucket,
-    so the first candidate found, if inside the band, is the answer. ``source_id`` columns
+    Copies are collapsed first: sources to distinct (key, time) probes, targets to the
+    smallest per (key, time). Every target of a later bucket is later than every target of
+    the source's own bucket, so the first candidate found, if inside the band, is the
+    answer. ``source_id`` columns
     identify a source row; the output holds them, ``source_ts`` and the winning target's
     ``target_ts`` and ``target_order`` columns.
     """
@@ -363,15 +365,20 @@ def earliest_in_band(sources: DataFrame, targets: DataFrame, keys: Sequence[tupl
     def bucket(c: Column) -> Column:
         return F.floor(F.unix_micros(c.cast("timestamp")) / bucket_us)
 
-    src = sources.where(F.col(source_ts).isNotNull()).select(
+    rows = sources.where(F.col(source_ts).isNotNull()).select(
         *[F.col(k).alias(f"__k{i}") for i, k in enumerate(s_keys)], *source_id, source_ts)
     tgt = targets.where(F.col(target_ts).isNotNull()).select(
         *[F.col(k).alias(f"__k{i}") for i, k in enumerate(t_keys)],
         F.struct(*[F.col(c) for c in order]).alias("__t"))
     kcols = [f"__k{i}" for i in range(len(keys))]
     for k in kcols:
-        src = src.where(F.col(k).isNotNull())
+        rows = rows.where(F.col(k).isNotNull())
         tgt = tgt.where(F.col(k).isNotNull())
+    # copies collapse before any shuffle: the answer depends only on (key, source time), and
+    # of the targets sharing a key and a time only the smallest can win
+    src = rows.select(*kcols, source_ts).distinct()
+    tgt = tgt.groupBy(*kcols, F.col("__t")[target_ts].alias("__tt")).agg(
+        F.min("__t").alias("__t")).drop("__tt")
 
     # candidates inside the source's own bucket: running minimum over descending time,
     # targets placed before sources of the same time so that they count
@@ -383,7 +390,7 @@ def earliest_in_band(sources: DataFrame, targets: DataFrame, keys: Sequence[tupl
     w = (Window.partitionBy(*kcols, "__b").orderBy(F.col("__time").desc(), F.col("__kind"))
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     own = (stacked.withColumn("__cand", F.min("__t").over(w)).where(F.col("__kind") == 1)
-           .select(*kcols, *source_id, source_ts, "__b", "__cand"))
+           .select(*kcols, source_ts, "__b", "__cand"))
 
     # candidates in the later buckets: per (key, bucket) the smallest target minimum of the
     # next ``reach`` buckets, over the buckets holding targets or sources
@@ -398,4 +405,5 @@ def earliest_in_band(sources: DataFrame, targets: DataFrame, keys: Sequence[tupl
         "__best", F.coalesce(F.col("__cand"), F.col("__later")))
     limit = F.col(source_ts) + F.make_dt_interval(secs=F.lit(width_seconds))
     best = best.where(F.col("__best").isNotNull() & (F.col("__best")[target_ts] <= limit))
-    return best.select(*source_id, source_ts, *[F.col("__best")[c].alias(c) for c in order])
+    answer = rows.join(best.select(*kcols, source_ts, "__best"), [*kcols, source_ts], "inner")
+    return answer.select(*source_id, source_ts, *[F.col("__best")[c].alias(c) for c in order])

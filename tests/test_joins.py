@@ -56,6 +56,9 @@ def test_earliest_in_band_equals_brute_force(spark):
     # targets at exactly a source's time count, and equal times are settled by stage and id
     tgt += [("R", 1000 + i, s[1] or "a", s[2]) for i, s in enumerate(src[:20])]
     tgt += [("P", 2000 + i, s[1] or "a", s[2]) for i, s in enumerate(src[:5])]
+    # copies: repeated targets and sources sharing a key and a time
+    tgt += tgt[:30]
+    src += [(500 + i, s[1], s[2]) for i, s in enumerate(src[:30])]
     s_df = spark.createDataFrame(src, "sid int, k string, sts timestamp_ntz")
     t_df = spark.createDataFrame(tgt, "stage string, tid int, tk string, tts timestamp_ntz")
     for days, bucket_hours in ((7, 1), (7, 6), (89, 6), (89, 24 * 40), (7, 24 * 7)):
