@@ -17,16 +17,18 @@ from pyspark.sql.window import Window
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-_BROADCAST_CHECKS: dict[tuple[str, int, int], bool] = {}
+_BROADCAST_CHECKS: dict[tuple, bool] = {}
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``broadcast(df)`` if it holds at most ``max_rows`` rows, else ``df`` unchanged.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap however large ``df`` is,
-    and runs once per distinct plan in a session (keyed by the plan's semantic hash).
+    and runs once per distinct plan and set of input files in a session (a table that gains
+    files is checked again).
     """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(),
+           tuple(sorted(df.inputFiles())), max_rows)
     small = _BROADCAST_CHECKS.get(key)
     if small is None:
         small = df.limit(max_rows + 1).count() <= max_rows
