@@ -222,8 +222,11 @@ def _family_links(docs: DataFrame, members: DataFrame, shingle: int, similarity:
 
 
 def _cell_links(docs: DataFrame, cells: DataFrame, shingle: int, similarity: tuple[int, int]) -> DataFrame:
-    """Links found inside each cell of a family."""
-    rows = (docs.join(cells, "doc_id").withColumn("cell", F.xxhash64("family", "cell"))
+    """Links found inside each cell of a family.
+
+    The cells can hold any share of the documents, so they are never broadcast.
+    """
+    rows = (docs.join(cells.hint("merge"), "doc_id").withColumn("cell", F.xxhash64("family", "cell"))
             .select("cell", "doc_id", "new", "text"))
     return (rows.repartition("cell").sortWithinPartitions("cell", "doc_id")
             .mapInArrow(partial(_join_cells, shingle=shingle, similarity=similarity), "a long, b long"))
