@@ -48,24 +48,28 @@ def gather(batches: Iterator[pa.RecordBatch], **types: type) -> dict[str, np.nda
     return {name: np.concatenate(parts[name]) if parts[name] else np.empty(0, kind) for name, kind in types.items()}
 
 
-def unpack_lists(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    """Values of a column of lists of packed arrays, row by row, and how many each row has."""
-    lists = column.fill_null([]) if column.null_count else column
-    chunks = lists.flatten()
-    sizes = np.fromiter((len(x.as_buffer()) for x in chunks), np.int64, len(chunks)) // np.dtype(kind).itemsize
-    values = np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in chunks]) if len(chunks) else np.empty(0, kind)
-    ends = np.concatenate(([0], np.cumsum(sizes)))[np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy())))]
-    return values, np.diff(ends)
-
-
-def pack_by_document(docs: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-    """One row per document with its packed values."""
-    order = np.argsort(docs, kind="stable")
-    docs, values = docs[order], np.ascontiguousarray(values[order])
-    begins = np.flatnonzero(np.append(True, docs[1:] != docs[:-1])[:len(docs)])
-    ends = (np.append(begins, len(docs)) * values.itemsize).astype(np.int32)
-    return pa.RecordBatch.from_pydict({"doc_id": docs[begins], "found": pa.Array.from_buffers(
-        pa.binary(), len(begins), [None, pa.py_buffer(ends), pa.py_buffer(values)])})
+def unpack(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """Values of a column of packed arrays, row by row, and how many each row has."""
+    parts = [np.frombuffer(x.as_buffer(), kind) if x.is_valid else np.empty(0, kind) for x in column]
+    return np.concatenate([np.empty(0, kind), *parts]), np.fromiter(map(len, parts), np.int64, len(parts))
+
+
+def by_document(packed: DataFrame, kind: type) -> DataFrame:
+    """One row per document, ``doc_id`` and ``found``, from entries packed by document.
+
+    ``packed`` has the columns ``slot``, ``docs`` and ``found``. The entries of a document come
+    from many partitions; they stay packed until they meet.
+    """
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        got = gather(batches, docs=np.int64, found=kind)
+        order = np.argsort(got["docs"], kind="stable")
+        docs, found = got["docs"][order], got["found"][order]
+        begins = np.flatnonzero(np.append(True, docs[1:] != docs[:-1])[:len(docs)])
+        ends = (np.append(begins, len(docs)) * found.itemsize).astype(np.int32)
+        yield pa.RecordBatch.from_pydict({"doc_id": docs[begins], "found": pa.Array.from_buffers(
+            pa.binary(), len(begins), [None, pa.py_buffer(ends), pa.py_buffer(found)])})
+
+    return packed.repartitionById(slot_count(packed), F.col("slot")).mapInArrow(collect, "doc_id long, found binary")
 
 
 def exchange(df: DataFrame, send: Callable, sent: str, receive: Callable, received: str) -> DataFrame:

@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carril.llm.exchange import exchange, gather, pack, pack_by_document, slot_count, unpack_lists
-from carril.llm.text import Words, ngrams, scan_words, text_chunks
+from carril.llm.exchange import by_document, exchange, gather, pack, slot_count, unpack
+from carril.llm.text import Words, mix, ngrams, scan_words, text_chunks
 
 
 def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
@@ -36,14 +36,21 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     ``n_removed`` and ``text``, the kept words joined by one blank. A NULL text has no words;
     texts shorter than a window, and rows with a NULL ``doc_id``, lose nothing.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = docs.select("doc_id", "text")
+    if dict(docs.dtypes)["doc_id"] != "bigint":
+        docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
     known = docs.where("doc_id is not null")
     slots, block = slot_count(docs), (window + 1) // 2
     shared = exchange(known, partial(_send_blocks, block=block, slots=slots), "keys binary, docs binary",
-                      _match_blocks, "doc_id long, found binary")
-    repeated = exchange(known.join(_by_document(shared), "doc_id"), partial(_send_windows, window=window, block=block, slots=slots),
-                        "keys binary, docs binary, places binary", _match_windows, "doc_id long, found binary")
-    return docs.join(_by_document(repeated), "doc_id", "left").mapInArrow(
+                      partial(_match_blocks, slots=slots), "slot int, docs binary, found binary")
+    near = known.join(by_document(shared, np.uint32).hint("merge"), "doc_id")
+    repeated = exchange(near, partial(_send_windows, window=window, block=block, slots=slots),
+                        "keys binary, docs binary, places binary",
+                        partial(_match_windows, slots=slots), "slot int, docs binary, found binary")
+    # both joins read the same shuffled texts; rows without an id are kept out of them
+    found = known.join(by_document(repeated, np.int32).hint("merge"), "doc_id", "left")
+    unknown = docs.where("doc_id is null").withColumn("found", F.lit(None).cast("binary"))
+    return found.union(unknown).mapInArrow(
         partial(_cut_windows, window=window), "doc_id long, n_words long, n_removed long, text string")
 
 
@@ -53,10 +60,6 @@ def repeats_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
-def _by_document(found: DataFrame) -> DataFrame:
-    return found.groupBy("doc_id").agg(F.collect_list("found").alias("found"))
-
-
 def _codes(hashes: np.ndarray) -> np.ndarray:
     """Short form of a block's hash. Equal codes of different blocks only cost time later on."""
     return (hashes & np.uint64(0xFFFFFFFE)).astype(np.uint32)
@@ -81,7 +84,7 @@ def _send_blocks(batches: Iterator[pa.RecordBatch], block: int, slots: int) -> I
         yield pack(np.concatenate(hashes), slots, keys=np.concatenate(codes), docs=np.concatenate(docs))
 
 
-def _match_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _match_blocks(batches: Iterator[pa.RecordBatch], slots: int) -> Iterator[pa.RecordBatch]:
     """Codes that stand in two documents, in one of them as a non-overlapping block."""
     got = gather(batches, keys=np.uint32, docs=np.int64)
     order = np.sort((got["keys"].astype(np.uint64) << np.uint64(32)) | np.arange(len(got["keys"]), dtype=np.uint64))
@@ -94,7 +97,7 @@ def _match_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     several = np.minimum.reduceat(docs, begins) != np.maximum.reduceat(docs, begins)
     several &= np.bitwise_or.reduceat(keys & np.uint32(1), begins) > 0
     chosen = np.repeat(several, np.diff(np.append(begins, len(codes))))
-    yield pack_by_document(docs[chosen], codes[chosen])
+    yield pack(mix(docs[chosen].view(np.uint64)), slots, docs=docs[chosen], found=codes[chosen])
 
 
 def _send_windows(batches: Iterator[pa.RecordBatch], window: int, block: int, slots: int) -> Iterator[pa.RecordBatch]:
@@ -104,7 +107,7 @@ def _send_windows(batches: Iterator[pa.RecordBatch], window: int, block: int, sl
         for rows, texts in text_chunks(batch):
             words = scan_words(texts)
             found, at, owner = _block_codes(words, block)
-            codes, counts = unpack_lists(rows.column(2), np.uint32)
+            codes, counts = unpack(rows.column(2), np.uint32)
             wanted = np.unique((np.repeat(np.arange(len(counts)), counts).astype(np.uint64) << np.uint64(32)) | codes)
             hit = np.zeros(len(words.hashes) + window, np.int64)
             hit[at[np.isin((owner.astype(np.uint64) << np.uint64(32)) | _codes(found), wanted)]] = 1
@@ -119,7 +122,7 @@ def _send_windows(batches: Iterator[pa.RecordBatch], window: int, block: int, sl
         yield pack(keys, slots, keys=keys, docs=np.concatenate(docs), places=np.concatenate(places))
 
 
-def _match_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _match_windows(batches: Iterator[pa.RecordBatch], slots: int) -> Iterator[pa.RecordBatch]:
     """First words of the windows that a document with a smaller id has too."""
     got = gather(batches, keys=np.uint64, docs=np.int64, places=np.int32)
     order = np.argsort(got["keys"])
@@ -128,13 +131,13 @@ def _match_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     if not len(begins):
         return
     later = docs > np.repeat(np.minimum.reduceat(docs, begins), np.diff(np.append(begins, len(keys))))
-    yield pack_by_document(docs[later], got["places"][order][later])
+    yield pack(mix(docs[later].view(np.uint64)), slots, docs=docs[later], found=got["places"][order][later])
 
 
 def _cut_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, texts in text_chunks(batch):
-            places, counts = unpack_lists(rows.column(2), np.int32)
+            places, counts = unpack(rows.column(2), np.int32)
             ends = np.cumsum(counts)
             kept, totals, removed = [], [], []
             for text, begin, end in zip(texts, ends - counts, ends, strict=True):
