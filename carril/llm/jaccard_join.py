@@ -4,13 +4,15 @@ Two documents link when the Jaccard similarity of their word shingle sets reache
 The join loses no link and never lists the pairs of a group of copies:
 
 1. Documents with equal sets are one *node*, represented by their smallest id.
-2. A set is cut by hash range into slightly more blocks than a linked pair can have differing
+2. A document with more shingles of its own than a linked one can have is done with. Shingles
+   are counted over the whole corpus for that; what remains are mostly copies.
+3. A set is cut by hash range into slightly more blocks than a linked pair can have differing
    shingles, so a linked pair always shares a whole block. Nodes that share one form a *family*.
-3. Each family is indexed by a signature tree: its nodes hold the OR of their members' token
+4. Each family is indexed by a signature tree: its nodes hold the OR of their members' token
    bitmaps and their range of set sizes. The tree is joined with itself from the root down; a
    pair of tree nodes is left out when the largest possible overlap is too small, or when all
    its members are connected already. Pairs that remain at the leaves are compared exactly.
-4. A family too large for one task is cut into parts. Every part is joined with the first one,
+5. A family too large for one task is cut into parts. Every part is joined with the first one,
    then whatever is outside the largest component with all parts.
 """
 
@@ -51,8 +53,15 @@ def near_copies(docs: DataFrame, shingle: int = 3, similarity: tuple[int, int] =
                                        "doc_id long, n_shingles long, node long"), "shingle_sets")
     nodes = (sets.where("n_shingles > 0 and doc_id is not null").groupBy("node")
              .agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles")))
-    send = partial(_send_blocks, shingle=shingle, similarity=similarity, slots=slot_count(docs))
-    shared = exchange(docs.where("doc_id is not null"), send, "keys binary, nodes binary", _match_blocks, "a long, b long")
+    known, slots = docs.where("doc_id is not null"), slot_count(docs)
+    counts = exchange(known, partial(_send_shingles, shingle=shingle, slots=slots), "keys binary, docs binary",
+                      partial(_match_shingles, slots=slots), "slot int, docs binary, counts binary")
+    counts = counts.repartitionById(slots, F.col("slot")).mapInArrow(_sum_counts, "doc_id long, n_shared long")
+    part, whole = similarity
+    linkable = nodes.join(counts, "doc_id").where(F.col("n_shared") * whole >= F.col("n_shingles") * part)
+    docs = cut_lineage(known.join(linkable.select("doc_id").hint("merge"), "doc_id"), "linkable")
+    shared = exchange(docs, partial(_send_blocks, shingle=shingle, similarity=similarity, slots=slots),
+                      "keys binary, nodes binary", _match_blocks, "a long, b long")
     families = connected_components(shared)
     members = cut_lineage(families.join(nodes, "node").select(F.col("component").alias("family"), "doc_id", "n_shingles"),
                           "families")
@@ -93,6 +102,35 @@ def _set_sizes(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.R
                 "doc_id": rows.column(0), "n_shingles": np.diff(first), "node": _nodes(values, first).view(np.int64)})
 
 
+def _send_shingles(batches: Iterator[pa.RecordBatch], shingle: int, slots: int) -> Iterator[pa.RecordBatch]:
+    """Every distinct shingle of every document, in a short form; equal codes only keep more documents."""
+    for batch in batches:
+        found, docs = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        for rows, texts in text_chunks(batch):
+            values, first = shingle_sets(scan_words(texts, fold_case=True), shingle)
+            found.append(values)
+            docs.append(np.repeat(rows.column(0).to_numpy(zero_copy_only=False), np.diff(first)))
+        values = np.concatenate(found)
+        yield pack(values << np.uint64(12), slots, keys=(values & np.uint64(0xFFFFFFFF)).astype(np.uint32), docs=np.concatenate(docs))
+
+
+def _match_shingles(batches: Iterator[pa.RecordBatch], slots: int) -> Iterator[pa.RecordBatch]:
+    """How many of a slot's shingles each document has in common with any other."""
+    got = gather(batches, keys=np.uint32, docs=np.int64)
+    order = np.sort((got["keys"].astype(np.uint64) << np.uint64(32)) | np.arange(len(got["keys"]), dtype=np.uint64))
+    keys, docs = order >> np.uint64(32), got["docs"][(order & np.uint64(0xFFFFFFFF)).astype(np.int64)]
+    again = keys[1:] == keys[:-1]
+    shared = np.append(again, False)[:len(keys)] | np.append(False, again)[:len(keys)]
+    ids, counts = np.unique(docs[shared], return_counts=True)
+    yield pack(mix(ids.view(np.uint64)), slots, docs=ids, counts=counts)
+
+
+def _sum_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    got = gather(batches, docs=np.int64, counts=np.int64)
+    ids, at = np.unique(got["docs"], return_inverse=True)
+    yield pa.RecordBatch.from_pydict({"doc_id": ids, "n_shared": np.bincount(at, got["counts"], len(ids)).astype(np.int64)})
+
+
 def size_classes(similarity: tuple[int, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Classes of set sizes: smallest size, number of blocks, and empty blocks allowed for.
 
@@ -207,8 +245,7 @@ def _family_links(docs: DataFrame, members: DataFrame, shingle: int, similarity:
     core = (large.groupBy("family", "group").count().groupBy("family")
             .agg(F.max_by("group", F.struct("count", "group")).alias("core")))
     rest = large.join(core, "family").withColumn("new", F.col("group") != F.col("core"))
-    blocks = (rest.where("new").groupBy("family").agg(F.count("*").alias("outside"))
-              .withColumn("blocks", (F.col("outside") / 2000).cast("long") + 1))
+    blocks = rest.where("new").groupBy("family").agg((F.sum("n_shingles") / limit + 1).cast("long").alias("blocks"))
     rest = rest.join(blocks, "family")
     block = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("blocks"))
     # cell (block of outsiders, part): the outsiders of the block against all members of the part
