@@ -8,11 +8,14 @@ which key lists on a table overlap.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from carril.session import cut_lineage
+
 
 def _upper_trim(c: str) -> Column:
     return F.upper(F.trim(F.col(c)))
@@ -102,25 +105,23 @@ def lineage_neighbors(objects: DataFrame, relations: DataFrame, seeds: DataFrame
     ).orderBy("seed_id", "dependent_id")
 
 
-def lineage_closure(relations: DataFrame, seeds: DataFrame, max_depth: int = 10,
+def lineage_closure(relations: DataFrame, seeds: DataFrame, max_depth: int | None = None,
                     relation_type: str = "data_flow") -> DataFrame:
     """Every object reachable from the seeds against the data flow (what they read from,
     directly or not), with its minimum depth.
 
     ``relations`` rows (object_id, related_id) say that ``object_id`` feeds ``related_id``.
     Each round joins the frontier with the edges and drops nodes already visited (an anti
-    join), so cycles end; the loop stops at ``max_depth`` or when the frontier is empty.
+    join), so cycles end; the loop stops when the frontier is empty, or at ``max_depth`` if one is given.
     The frontier is written out each round, so the plan does not grow with the depth.
     """
-    from carril.session import cut_lineage
-
     edges = (relations.where(F.col("relation_type") == relation_type)
              .select(F.col("related_id").alias("__to"), F.col("object_id").alias("__from"))
              .where(F.col("__to") != F.col("__from")).distinct())
     frontier = seeds.select(F.col("object_id").alias("object_id")).distinct().withColumn(
         "depth", F.lit(0))
     visited = frontier
-    for depth in range(1, max_depth + 1):
+    for depth in count(1) if max_depth is None else range(1, max_depth + 1):
         step = (frontier.join(edges, frontier["object_id"] == edges["__to"], "inner")
                 .select(F.col("__from").alias("object_id")).distinct()
                 .join(visited.select("object_id"), "object_id", "left_anti")

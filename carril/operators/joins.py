@@ -168,8 +168,7 @@ def snapshot_at(versions: DataFrame, day, from_col: str = "valid_from",
     return versions.where((F.col(from_col) <= d) & (d <= F.col(to_col)))
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float = 0.001,
-             max_keys: int = 10_000) -> list:
+def hot_keys(df: DataFrame, key: str, min_share: float = 0.001) -> list:
     """Keys holding at least ``min_share`` of the rows.
 
     The count is a partial aggregation; at most ``1 / min_share`` keys can qualify, so the
@@ -180,7 +179,7 @@ def hot_keys(df: DataFrame, key: str, min_share: float = 0.001,
         return []
     threshold = max(int(total * min_share), 1)
     rows = (df.where(F.col(key).isNotNull()).groupBy(key).count()
-            .where(F.col("count") >= threshold).limit(max_keys).collect())
+            .where(F.col("count") >= threshold).collect())
     return [r[0] for r in rows]
 
 

@@ -123,7 +123,7 @@ def feed_load_log(feed: DataFrame, database: str = "dw", entity: str = "policy_f
 
 
 def log_tail(spark: SparkSession, tables_dir: str, database: str = "dw",
-             entity: str = "policy_feed", n: int | None = 10) -> DataFrame:
+             entity: str = "policy_feed", n: int | None = None) -> DataFrame:
     """Newest rows of the policy feed's load log, optionally only the ``n`` newest."""
     log = feed_load_log(read_table(spark, tables_dir, "policy_feed"))
     return tail_of(log, (F.col("database") == database) & (F.col("entity") == entity), n)

@@ -92,7 +92,7 @@ def vehicle_value_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def result_code_types(spark: SparkSession, types: dict[int, str] | None = None) -> DataFrame:
-    rows = sorted((types or C.QUOTE_ERROR_TYPES).items())
+    rows = sorted((C.QUOTE_ERROR_TYPES if types is None else types).items())
     return spark.createDataFrame(rows, "code int, code_type string")
 
 

@@ -206,7 +206,8 @@ def identity_sources(f: Feeds) -> DataFrame:
 def identity_edge_rows(f: Feeds, earliest_only: bool = False) -> DataFrame:
     """Web quotes to estimates of the same tax id, company and segment within the window;
     ``earliest_only`` keeps each quote's first-ranked estimate only."""
-    ops = keep_earliest(issue_operations(f.operations), "doc_id", ["issue_ts"])
+    # a row without a time never matches, so it mustn't stand for its document either
+    ops = keep_earliest(issue_operations(f.operations).where("issue_ts is not null"), "doc_id", ["issue_ts"])
     targets = _document_nodes(ops, "R", f)
     band = L.earliest_band_edges if earliest_only else L.band_edges
     return band(identity_sources(f), targets, ["tax_id", "company", "segment"], L.RULE_IDENTITY)

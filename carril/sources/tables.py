@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 MONEY = "decimal(18,2)"
@@ -82,6 +83,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def read_if_any(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
+    """Read a path or glob with a declared schema; an empty table where nothing is there yet."""
+    try:
+        return spark.read.schema(schema).format(fmt).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class Tables:
     """Lazy accessor: ``Tables(spark, d).operations`` reads ``d/operations.parquet``."""
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from carril.functions.codes import code
 from carril.operators.maintenance import VALID_OPS
+from carril.sources.tables import read_if_any
 
 
 def _winners(changes: DataFrame, key: str, order: Sequence[str], op_col: str) -> DataFrame:
@@ -28,7 +29,7 @@ def _winners(changes: DataFrame, key: str, order: Sequence[str], op_col: str) ->
 def current_table(spark: SparkSession, table_dir: str, schema: str, key: str,
                   order: Sequence[str], current_col: str = "is_current") -> DataFrame:
     """The current table: latest row per key over all committed batch folders."""
-    updates = spark.read.schema(schema).parquet(f"{table_dir}/updates")
+    updates = read_if_any(spark, f"{table_dir}/updates", schema)
     payload = [c for c in updates.columns if c not in (key, "batch_id")]
     return (updates.groupBy(key)
             .agg(F.max_by(F.struct(*payload), F.struct(*order)).alias("__w"))
@@ -45,11 +46,9 @@ def stream_change_feed(spark: SparkSession, source_dir: str, schema: str, table_
     I inserts, R replaces (inserting when absent), D replaces and marks the key not current.
     """
     reader = spark.readStream.schema(schema)
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    changes = reader.parquet(source_dir)
+    changes = reader.parquet(f"{source_dir.rstrip('/')}/{name_glob or ''}")
     winners = _winners(changes, key, order, op_col).withColumn(current_col, F.col(op_col) != "D")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

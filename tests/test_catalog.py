@@ -9,17 +9,17 @@ from carril.operators.history import diff_by_hash
 
 def test_catalog_by_area_ignores_case_and_inactive(spark):
     areas = spark.createDataFrame([
-        ("xautos", "dbo", "xpolizas", "DIARIO1", "POL", "S"),
-        ("XAUTOS", "dbo", "xcotizaciones", "diario2", "COT", "s"),
-        ("xautos", "dbo", "xold", "DIARIO1", "OLD", "N"),
-        ("other", "dbo", "t", "DIARIO1", "X", "S"),
+        ("sales", "dbo", "t_policies", "DAILY1", "POL", "S"),
+        ("SALES", "dbo", "t_quotes", "daily2", "COT", "s"),
+        ("sales", "dbo", "t_old", "DAILY1", "OLD", "N"),
+        ("other", "dbo", "t", "DAILY1", "X", "S"),
     ], "database string, schema_name string, table_name string, subarea string, entity string, in_use string")
-    tables = spark.createDataFrame([("XAUTOS", "DBO", "XPOLIZAS", "policies"),
-                                    ("xautos", "dbo", "xcotizaciones", "quotes"),
-                                    ("xautos", "dbo", "xold", "old")],
+    tables = spark.createDataFrame([("SALES", "DBO", "T_POLICIES", "policies"),
+                                    ("sales", "dbo", "t_quotes", "quotes"),
+                                    ("sales", "dbo", "t_old", "old")],
                                    "database string, schema_name string, table_name string, label string")
-    out = K.catalog_by_area(areas, tables, [("xautos", "subarea", "diario1"),
-                                            ("xautos", "table_name", "XCOTIZACIONES")])
+    out = K.catalog_by_area(areas, tables, [("sales", "subarea", "daily1"),
+                                            ("sales", "table_name", "T_QUOTES")])
     assert [(r.entity, r.label) for r in out.collect()] == [("POL", "policies"), ("COT", "quotes")]
 
 
