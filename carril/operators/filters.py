@@ -52,6 +52,6 @@ def route_by_state(df: DataFrame, state_col: str, routes: Mapping[str, Sequence[
 def rows_at_max(df: DataFrame, group: str | Sequence[str], col: str) -> DataFrame:
     """All rows equal to their group's maximum of ``col``; ties are kept."""
     g = [group] if isinstance(group, str) else list(group)
-    w = Window.partitionBy(*g)
-    return (df.withColumn("__max", F.max(col).over(w))
-            .where(F.col(col) == F.col("__max")).drop("__max"))
+    w = Window.partitionBy(*g).orderBy(F.col(col).desc())
+    return (df.where(F.col(col).isNotNull()).withColumn("__rank", F.rank().over(w))
+            .where("__rank = 1").drop("__rank"))

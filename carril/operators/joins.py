@@ -190,19 +190,17 @@ def salted_left_join(left: DataFrame, right: DataFrame, left_key: Column, right_
 
     Left rows of a hot key get a random-free salt from a hash of the whole row; right rows
     of a hot key are replicated once per salt. Other keys keep salt 0, so only the hot keys'
-    right rows grow. ``residual`` is an extra join condition over the two sides.
+    right rows grow. Left rows with a NULL key match nothing and are spread over all tasks.
+    ``residual`` is an extra join condition over the two sides.
     """
-    if not hot:
-        cond = left_key == right_key
-        return left.join(right, cond if residual is None else cond & residual, how)
-    hot_lit = F.array(*[F.lit(k) for k in hot])
-    l_salt = F.when(F.array_contains(hot_lit, left_key),
-                    F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salt_buckets))
-                    ).otherwise(F.lit(0))
-    r_salts = F.when(F.array_contains(hot_lit, right_key),
-                     F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
-    lft = left.withColumn("__salt_l", l_salt)
-    rgt = right.withColumn("__salt_r", F.explode(r_salts))
+    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
+    l_salt = F.when(left_key.isNull(), row_hash)
+    rgt = right.withColumn("__salt_r", F.lit(0))
+    if hot:
+        l_salt = l_salt.when(left_key.isin(*hot), F.pmod(row_hash, F.lit(salt_buckets)))
+        salts = F.when(right_key.isin(*hot), F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
+        rgt = right.withColumn("__salt_r", F.explode(F.coalesce(salts, F.array(F.lit(0)))))
+    lft = left.withColumn("__salt_l", l_salt.otherwise(F.lit(0)))
     cond = (left_key == right_key) & (lft["__salt_l"] == rgt["__salt_r"])
     out = lft.join(rgt, cond if residual is None else cond & residual, how)
     return out.drop("__salt_l", "__salt_r")

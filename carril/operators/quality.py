@@ -8,7 +8,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carril.operators.filters import rows_at_max
 from carril.operators.windows import keep_latest
 
 
@@ -72,10 +71,9 @@ def orphan_references(relations: Sequence[tuple[str, DataFrame, str, DataFrame,
 def reconcile_ledger(ledger: DataFrame, actual_rows: DataFrame, entity: str,
                      entity_col: str = "entity", current_col: str = "current_count",
                      deleted_col: str = "deleted_count") -> DataFrame:
-    """Expected rows (highest current count, each tied row added, plus all deletes) beside
-    the actual count."""
+    """Expected rows (the highest current count plus all deletes) beside the actual count."""
     led = ledger.where(F.col(entity_col) == entity)
-    top = rows_at_max(led, entity_col, current_col).agg(F.sum(current_col).alias("c"))
+    top = led.agg(F.max(current_col).alias("c"))
     deletes = led.agg(F.sum(deleted_col).alias("d"))
     actual = actual_rows.select(F.col(actual_rows.columns[0]).cast("bigint").alias("actual_rows"))
     return (side_by_side([top, deletes, actual])

@@ -131,7 +131,7 @@ def log_tail(spark: SparkSession, tables_dir: str, database: str = "dw",
 
 def feed_ledger(feed: DataFrame, entity: str = "policies") -> DataFrame:
     """Load ledger of the policy table fed by the change feed: per load day, the policies
-    current after that load and the deletes it brought.
+    current after that load and how many more are deleted than before it.
 
     Each policy's state change per day is a +1/-1 delta (a partial aggregation per day);
     the running total over the days is a small ordered table.
@@ -147,9 +147,9 @@ def feed_ledger(feed: DataFrame, entity: str = "policies") -> DataFrame:
     state = per_day.withColumn("__current", F.max_by(F.col("op"), F.col("__ord")).over(upto) != "D")
     state = state.withColumn("__prev", F.lag("__current").over(kw))
     delta = state.withColumn("__delta", F.col("__current").cast("int") - F.coalesce(F.col("__prev").cast("int"), F.lit(0)))
-    days = (delta.groupBy("load_day").agg(F.sum("__delta").alias("__delta"))
-            .join(ops.groupBy("load_day").agg(F.count_if(F.col("op") == "D").alias("deleted_count"),
-                                              F.max("load_ts").alias("load_ts")), "load_day", "full_outer"))
+    gone = (~F.col("__current")).cast("int") - F.coalesce((~F.col("__prev")).cast("int"), F.lit(0))
+    days = (delta.groupBy("load_day").agg(F.sum("__delta").alias("__delta"), F.sum(gone).alias("deleted_count"))
+            .join(ops.groupBy("load_day").agg(F.max("load_ts").alias("load_ts")), "load_day", "full_outer"))
     w = Window.orderBy("load_day").rowsBetween(Window.unboundedPreceding, 0)
     return days.select(F.lit(entity).alias("entity"),
                        F.sum(F.coalesce("__delta", F.lit(0))).over(w).cast("bigint").alias("current_count"),

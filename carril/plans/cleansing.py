@@ -131,16 +131,17 @@ def prior_insurance_provenance(spark: SparkSession, tables_dir: str) -> DataFram
 
     The declared triple wins when it names an insurer with some years (``T``); a partial
     declaration is completed as an estimate (``I``) from the holder's most frequent declared
-    insurer; otherwise nothing is known (``N``).
+    insurer, with years and claims of its newest declaration; otherwise nothing is known (``N``).
     """
     sims = read_table(spark, tables_dir, "web_simulations")
     holder = C.web_tax_id("tax_id", "sim_id")
     declared = sims.withColumn("holder", holder)
     estimated = (declared.where(F.col("prior_insurer").isNotNull())
-                 .groupBy("holder", "prior_insurer").agg(F.count(F.lit(1)).alias("n"),
-                                                         F.max("prior_years").alias("y"),
-                                                         F.max("prior_claims").alias("c"))
-                 .groupBy("holder").agg(F.max_by(F.struct("prior_insurer", "y", "c"),
+                 .groupBy("holder", "prior_insurer").agg(
+                     F.count(F.lit(1)).alias("n"),
+                     F.max(F.struct("load_ts", F.col("prior_years").alias("y"),
+                                    F.col("prior_claims").alias("c"))).alias("last"))
+                 .groupBy("holder").agg(F.max_by(F.struct("prior_insurer", "last.y", "last.c"),
                                                  F.struct("n", "prior_insurer")).alias("est")))
     d = declared.join(estimated, "holder", "left")
     rec = C.pick_record_with_provenance([

@@ -29,9 +29,7 @@ from carril.functions.parties import classify_parties
 from carril.operators.aggregates import contract_end_date as contract_end
 from carril.operators.joins import bounded_broadcast, join_asof_tiered, lookup_with_default, restrict_to_keys
 from carril.operators.maintenance import refresh_late_dimension
-from carril.operators.quality import duplicate_keys
 from carril.operators.sets import changed_keys
-from carril.operators.sets import first_available_source as first_source
 from carril.operators.windows import keep_earliest, keep_first_or_last, keep_latest
 from carril.plans.cleansing import result_code_types, vehicle_prices
 from carril.plans.estimates import (
@@ -70,12 +68,13 @@ QUOTE_COLUMNS = ["quote_key", "source", "issued_at", "aggregator", "channel", "t
 
 def web_quotes(t: Tables, since: dt.datetime, as_of: dt.date) -> DataFrame:
     sims_all = t.web_simulations
-    links = link_simulations(sims_all, t.quote_requests)
-    changed_requests = t.quote_requests.where(F.col("load_ts") > ts_lit(since)).select(
-        F.col("quote_id").alias("linked_quote_id"))
+    # simulations that changed, or that a changed request links to; only these are linked in full
+    changed_requests = t.quote_requests.where(F.col("load_ts") > ts_lit(since))
+    touched = link_simulations(sims_all, changed_requests).where(F.col("linked_quote_id").isNotNull())
     keys = changed_keys([(sims_all, F.col("sim_id"))], "load_ts", since).select(F.col("key").alias("sim_id"))
-    keys = keys.unionByName(links.join(changed_requests, "linked_quote_id", "left_semi").select("sim_id")).distinct()
+    keys = keys.unionByName(touched.select("sim_id")).distinct()
     sims = keep_latest(restrict_to_keys(sims_all, keys, "sim_id"), "sim_id", ["load_ts"])
+    links = link_simulations(sims, t.quote_requests)
     sims = C.split_fixed_width_key(sims, "vehicle_code")
     models = t.vehicle_models.select(*VEHICLE_KEY, "model_id", "vehicle_type")
     sims = lookup_with_default(sims, keep_earliest(models, VEHICLE_KEY, ["model_id"]), VEHICLE_KEY)
@@ -267,10 +266,10 @@ def first_available_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Initial premium and postcode of each policy: from the earliest snapshot holding it,
     NULLs included (a later snapshot never fills a NULL of an earlier one)."""
     m = Tables(spark, tables_dir).policy_movements
-    days = [r[0] for r in m.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
-    sources = [(d.isoformat(), m.where(F.col("snapshot_date") == date_lit(d))) for d in days]
-    return first_source(sources, "policy_id", ["premium", "postcode"]).withColumnRenamed(
-        "source", "snapshot")
+    first = m.groupBy("policy_id").agg(F.min_by(
+        F.struct("premium", "postcode", F.col("snapshot_date").cast("string").alias("snapshot")),
+        F.struct("snapshot_date", "premium", "postcode")).alias("f"))
+    return first.select("policy_id", "f.*")
 
 
 def refresh_late_certificates(spark: SparkSession, tables_dir: str,
@@ -279,18 +278,16 @@ def refresh_late_certificates(spark: SparkSession, tables_dir: str,
     """Policy master of ``master_day`` patched with the prior-claims data that arrived after
     ``since``: the patched rows take provenance T and a new load time.
 
-    The claims history is carried by the later snapshots of the portfolio (premium and
-    status as rated with the certificate).
+    A certificate that arrives after its policy was loaded shows as a new premium in a later
+    snapshot; policies whose premium stayed the same had theirs in time and pass unchanged.
     """
     m = Tables(spark, tables_dir).policy_movements
     master = m.where(F.col("snapshot_date") == date_lit(master_day)).select(
         "policy_id", "status", "premium", F.lit("I").alias("provenance"), "load_ts")
     later = m.where(F.col("snapshot_date") > date_lit(master_day))
     later = keep_latest(later, "policy_id", ["snapshot_date"])
+    rated = master.select("policy_id", F.col("premium").alias("__rated"))
+    later = later.join(rated, "policy_id").where(~F.col("premium").eqNullSafe(F.col("__rated")))
     return refresh_late_dimension(master, later, "policy_id", {"status": "status", "premium": "premium"},
                                   "load_ts", since, new_load_ts=ts_lit(since + dt.timedelta(days=1)),
                                   extra={"provenance": F.lit("T")})
-
-
-def duplicate_policy_rows(policies: DataFrame) -> DataFrame:
-    return duplicate_keys(policies, "policy_id")

@@ -25,7 +25,7 @@ from carril.functions.codes import (
     ts_lit,
 )
 from carril.operators import linkage as L
-from carril.operators.joins import bounded_broadcast
+from carril.operators.joins import bounded_broadcast, salted_left_join
 from carril.operators.windows import keep_earliest, keep_latest
 from carril.plans.estimates import estimate_scope_rows, inspection_scope_rows, issue_operations
 from carril.session import cut_lineage
@@ -69,13 +69,21 @@ def latest_quotes(f: Feeds) -> DataFrame:
     return keep_latest(f.quote_requests, "quote_id", ["load_ts"])
 
 
-def quote_nodes(f: Feeds) -> DataFrame:
-    """Every quote (latest load of each), with the holder's birth month from its web session."""
+def quote_nodes(f: Feeds, with_birth_month: bool = True) -> DataFrame:
+    """Every quote (latest load of each), with the holder's birth month from its web session.
+
+    Most quotes have no session, so the join spreads them instead of hashing NULL to one task.
+    """
     q = latest_quotes(f)
-    sims = keep_latest(f.web_simulations.select(
-        "session_id", "load_ts", C.sanitize_birth_date("birth_text", "legacy_birth").alias("bd")),
-        "session_id", ["load_ts"]).select("session_id", "bd")
-    q = q.join(sims, "session_id", "left").join(_segments(f), "business_id", "left")
+    if with_birth_month:
+        sims = keep_latest(f.web_simulations.select(
+            F.col("session_id").alias("sim_session"), "load_ts",
+            C.sanitize_birth_date("birth_text", "legacy_birth").alias("bd")),
+            "sim_session", ["load_ts"]).select("sim_session", "bd")
+        q = salted_left_join(q, sims, F.col("session_id"), F.col("sim_session"), None, hot=())
+    else:
+        q = q.withColumn("bd", F.lit(None).cast("date"))
+    q = q.join(_segments(f), "business_id", "left")
     return q.select(F.lit("C").alias("stage"), F.col("quote_id").cast(L.ID_TYPE).alias("id"),
                     F.col("generated_ts").alias("issued_ts"), code("channel").alias("channel"),
                     clean_tax_id("tax_id").alias("tax_id"), "make", "model",
@@ -199,8 +207,8 @@ def edges_from_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def identity_sources(f: Feeds) -> DataFrame:
     """Clean web quotes: latest load, channel W, error code 0 or 3031."""
-    return quote_nodes(f).where((F.col("channel") == "W")
-                                & F.col("error_code").isin(*QUOTE_ERRORS_ALLOWED))
+    return quote_nodes(f, with_birth_month=False).where(
+        (F.col("channel") == "W") & F.col("error_code").isin(*QUOTE_ERRORS_ALLOWED))
 
 
 def identity_edge_rows(f: Feeds, earliest_only: bool = False) -> DataFrame:
@@ -290,7 +298,9 @@ def all_edges(f: Feeds, nodes: DataFrame, earliest_only: bool = False) -> DataFr
     resolution can keep (see ``earliest_band_edges``)."""
     explicit = L.union_edges([explicit_edge_rows(f.quote_requests, f.policy_links),
                               note_edge_rows(f.inspection_requests)])
-    explicit = L.edges_within_scope(explicit, nodes)
+    # an estimate end that is really an inspection has to be relabelled before its scope is read
+    repaired, _ = L.repair_edge_endpoints(explicit, nodes)
+    explicit = L.edges_within_scope(repaired, nodes)
     shared = L.edges_by_shared_id(nodes.where(F.col("stage") == "R"),
                                   nodes.where(F.col("stage") == "V"))
     return L.union_edges([explicit, shared, identity_candidate_rows(f, nodes, earliest_only),
@@ -298,8 +308,7 @@ def all_edges(f: Feeds, nodes: DataFrame, earliest_only: bool = False) -> DataFr
 
 
 def cleaned_edges(f: Feeds, nodes: DataFrame, earliest_only: bool = False) -> DataFrame:
-    repaired, _ = L.repair_edge_endpoints(all_edges(f, nodes, earliest_only), nodes)
-    return L.dedupe_edges(L.backfill_edge_times(repaired, nodes))
+    return L.dedupe_edges(L.backfill_edge_times(all_edges(f, nodes, earliest_only), nodes))
 
 
 def clean_edges(spark: SparkSession, tables_dir: str) -> DataFrame:

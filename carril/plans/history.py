@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from carril.functions.codes import as_date, date_lit
 from carril.operators import history as H
 from carril.operators.quality import check_history as check_versions
-from carril.session import cut_lineage
+from carril.session import cut_lineage, new_run_dir
+from carril.sources.sinks import log_step_counts, write_table
 from carril.sources.tables import read_table
 
 # Columns compared between the open state and a snapshot (the cancellation cause is not).
@@ -204,6 +205,45 @@ def check_history(spark: SparkSession, tables_dir: str) -> DataFrame:
                           "is_first", H.OPEN_END)
 
 
+DAY_COLUMNS = ["policy_id", "valid_from", "valid_to", "status", "product", "postcode", "premium", "is_first"]
+
+
+def load_day(open_rows: DataFrame, movements: DataFrame, day: dt.date, out_dir: str) -> DataFrame:
+    """Load one day's snapshot onto the open versions, write the versions that it leaves and
+    log how many policies were new, changed and vanished."""
+    snap = snapshot(movements, day).withColumn("booking", booking_date()).where(
+        F.col("booking") <= date_lit(day)).dropDuplicates(["policy_id"])
+    loaded = write_table(H.load_snapshot(open_rows, snap, "policy_id", TRACKED, "booking", day),
+                         f"{out_dir}/loads/{day.isoformat()}")
+    counts = dict(loaded.where(F.col("valid_to") == H._d(H.OPEN_END)).groupBy("change").count().collect())
+    log_step_counts(movements.sparkSession, [("policy_history", f"{day} {change}", counts.get(change, 0))
+                                             for change in ("new", "changed", "vanished")], f"{out_dir}/log")
+    return loaded
+
+
+def load_history_day(spark: SparkSession, tables_dir: str, day: dt.date | str = dt.date(2018, 12, 30),
+                     history_path: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """The policy history after loading the full snapshot of ``day``.
+
+    The existing history is the table at ``history_path``; without one, the earlier snapshots
+    are loaded first, in date order. The whole history is written to ``out_dir/history``.
+    """
+    day = as_date(day)
+    out_dir = out_dir or new_run_dir(spark, "policy_history")
+    m = read_table(spark, tables_dir, "policy_movements")
+    days = [d for d in snapshot_days(m) if d <= day]
+    if day not in days:
+        raise ValueError(f"no snapshot of {day}")
+    history = spark.read.parquet(history_path) if history_path else empty_history(spark)
+    is_open = F.col("valid_to") == H._d(H.OPEN_END)
+    columns = ["policy_id", "valid_from", "valid_to", "is_first", *TRACKED]
+    open_rows, closed = history.where(is_open), history.where(~is_open).select(columns)
+    for d in [day] if history_path else days:
+        loaded = load_day(open_rows, m, d, out_dir)
+        open_rows, closed = loaded.where(is_open), closed.unionByName(loaded.where(~is_open).select(columns))
+    return write_table(closed.unionByName(open_rows.select(columns)), f"{out_dir}/history").select(DAY_COLUMNS)
+
+
 def tombstone_deleted_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History up to the second-to-last snapshot, with policies missing from the last one
     closed and reopened with status B on the last load's business date."""
@@ -218,7 +258,7 @@ def tombstone_deleted_versions(spark: SparkSession, tables_dir: str) -> DataFram
 def rollback_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The full history with its last load undone (equal to the history before that load)."""
     history, loads = replay_history(spark, tables_dir)
-    return H.rollback_load(history, load_stamp(loads[-1][0]))
+    return H.rollback_load(history, "policy_id", load_stamp(loads[-1][0]))
 
 
 def redate_versions_after_gap(spark: SparkSession, tables_dir: str) -> DataFrame:

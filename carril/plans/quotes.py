@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carril.functions import cleansing as C
@@ -96,23 +96,28 @@ def segment_at_quote_date(spark: SparkSession, tables_dir: str,
 def link_simulations(sims: DataFrame, requests: DataFrame) -> DataFrame:
     """Each web simulation with the newest quote request linked by either key set.
 
-    Key set 1 is the web session. Key set 2 is the holder (normalised tax id) with the
-    postcode, a NULL postcode counting as blank, and the company, NULL counting as 0.
-    Simulations without a link get request 0.
+    Key set 1 is the web session with the company. Key set 2 is the holder (tax id in warehouse
+    form on both sides; missing ids match nothing) with the postcode, a NULL postcode counting
+    as blank, and the company, NULL counting as 0. Quotes that never became a request have no
+    request id and are left out. Simulations without a link get request 0.
     """
-    s = sims.select("sim_id", "session_id", C.web_tax_id("tax_id", "sim_id").alias("s_tax"),
+    def holder(row_id: str) -> Column:
+        tax = C.web_tax_id("tax_id", row_id)
+        return F.when(~tax.startswith("#"), tax)
+
+    requests = requests.where(F.col("request_id").isNotNull())
+    s = sims.select("sim_id", "session_id", holder("sim_id").alias("s_tax"),
                     F.coalesce("postcode", F.lit("")).alias("s_post"),
                     F.coalesce("company", F.lit(0)).alias("s_comp"))
     r = requests.select(F.col("quote_id").alias("linked_quote_id"),
-                        F.coalesce("request_id", F.lit(0)).alias("request_id"),
-                        F.col("session_id").alias("r_session"),
-                        code("tax_id").alias("r_tax"),
+                        "request_id", F.col("session_id").alias("r_session"),
+                        holder("quote_id").alias("r_tax"),
                         F.coalesce("postcode", F.lit("")).alias("r_post"),
                         F.coalesce("company", F.lit(0)).alias("r_comp"),
                         F.col("generated_ts").alias("request_ts"))
     matched = join_alternative_keys(
         s, r,
-        key_sets=[[(s["session_id"], r["r_session"])],
+        key_sets=[[(s["session_id"], r["r_session"]), (s["s_comp"], r["r_comp"])],
                   [(s["s_tax"], r["r_tax"]), (s["s_post"], r["r_post"]), (s["s_comp"], r["r_comp"])]],
         left_id="sim_id",
         order=[F.col("request_ts").desc_nulls_last(), F.col("linked_quote_id").desc(),

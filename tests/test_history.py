@@ -43,9 +43,8 @@ def test_every_policy_has_one_open_and_one_first_version(replay):
 def test_rollback_of_last_load_restores_the_history_before_it(spark, replay):
     tables_dir, history, loads = replay
     before, _ = PH.replay_history(spark, tables_dir, through=loads[-2][0])
-    undone = H.rollback_load(history, PH.load_stamp(loads[-1][0]))
-    cols = ["policy_id", "valid_from", "valid_to", "status", "is_first"]
-    assert sorted(undone.select(*cols).collect()) == sorted(before.select(*cols).collect())
+    undone = H.rollback_load(history, "policy_id", PH.load_stamp(loads[-1][0])).select(before.columns)
+    assert undone.exceptAll(before).count() == 0 and before.exceptAll(undone).count() == 0
 
 
 def test_rerun_of_a_day_changes_nothing(spark, replay):
