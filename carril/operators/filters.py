@@ -9,17 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-def filter_scope(df: DataFrame, predicate: Column,
-                 columns: Sequence[str] | Mapping[str, str] | None = None) -> DataFrame:
-    """Filter and project (``columns`` may rename: output name to source column)."""
-    out = df.where(predicate)
-    if columns is None:
-        return out
-    if isinstance(columns, Mapping):
-        return out.select(*[F.col(src).alias(name) for name, src in columns.items()])
-    return out.select(*columns)
-
-
 def filter_or_exists(ops: DataFrame, direct: Column, conditional: Column, evidence: DataFrame,
                      evidence_condition: Column, key: str) -> DataFrame:
     """Rows that qualify directly, or conditionally when a related evidence row exists.

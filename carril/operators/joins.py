@@ -40,18 +40,6 @@ def _keys(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def join_inner(left: DataFrame, right: DataFrame, keys: str | Sequence[str],
-               extra: Column | None = None) -> DataFrame:
-    """Composite-key inner join with optional constant or residual conditions."""
-    ks = _keys(keys)
-    cond = [left[k] == right[k] for k in ks]
-    if extra is not None:
-        cond.append(extra)
-    joined = left.join(right, cond, "inner")
-    return joined.select(*[left[k] for k in ks], *[left[c] for c in left.columns if c not in ks],
-                         *[right[c] for c in right.columns if c not in ks])
-
-
 def lookup_with_default(fact: DataFrame, dim: DataFrame, keys: str | Sequence[str] | Mapping[str, str],
                         defaults: Mapping[str, object] | None = None,
                         max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -72,15 +60,6 @@ def lookup_with_default(fact: DataFrame, dim: DataFrame, keys: str | Sequence[st
     return out
 
 
-def lookup_through_bridge(fact: DataFrame, steps: Sequence[tuple[DataFrame, Mapping[str, str]]],
-                          max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Follow a chain of left lookups: each step's keys may use columns added before."""
-    out = fact
-    for dim, keys in steps:
-        out = lookup_with_default(out, dim, keys, max_rows=max_rows)
-    return out
-
-
 def lookup_by_role(fact: DataFrame, dim: DataFrame, key: str,
                    roles: Mapping[str, tuple[str, Column | None]],
                    value_cols: Sequence[str], max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -152,15 +131,6 @@ def exclude_quarantined(df: DataFrame, quarantine: DataFrame, key: str,
     return kept.join(has_null, how="left_anti")
 
 
-def lookup_top1(left: DataFrame, right: DataFrame, keys: str | Sequence[str],
-                order: Sequence[Column]) -> DataFrame:
-    """At most one right row per left row (the first by ``order``); unmatched left rows stay."""
-    ks = _keys(keys)
-    w = Window.partitionBy(*ks).orderBy(*order)
-    top = right.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
-    return left.join(top, ks, "left")
-
-
 def snapshot_at(versions: DataFrame, day, from_col: str = "valid_from",
                 to_col: str = "valid_to") -> DataFrame:
     """Versions whose closed interval contains ``day``; a NULL end never matches."""

@@ -32,6 +32,7 @@ from carril.operators.maintenance import refresh_late_dimension
 from carril.operators.sets import changed_keys
 from carril.operators.windows import keep_earliest, keep_first_or_last, keep_latest
 from carril.plans.cleansing import result_code_types, vehicle_prices
+from carril.plans.details import LEASE_TYPES, first_receipts, lease_months, openings
 from carril.plans.estimates import (
     estimate_scope_rows,
     inspection_scope_rows,
@@ -203,13 +204,14 @@ def build_inspections(spark: SparkSession, tables_dir: str,
     assessor = qualifying_audit(t.inspection_audit).select(
         "doc_id", "handled_on", F.col("assessor"), F.col("operator").alias("assessor_operator"),
         F.col("generated_ts").alias("assessed_ts"))
+    opened = openings(latest, t.inspection_requests, t.inspection_audit).select("doc_id", "opened_ts", "opened_by")
     return (rows.join(opening.select("doc_id", "opening_product").distinct(), "doc_id", "left")
+            .join(opened, "doc_id", "left")
             .join(request, "doc_id", "left").join(assessor, ["doc_id", "handled_on"], "left"))
 
 
 # ---------------------------------------------------------------------------- policies
 
-LEASE_TYPE = "RE"        # business type of leasing (renting) firms
 LEASE_YEARS = 4          # company-1 leases run this many years from their start
 
 
@@ -219,8 +221,8 @@ def build_policies(spark: SparkSession, tables_dir: str,
     event, initial premium, contract end and party type."""
     t = Tables(spark, tables_dir)
     since = _since(since)
-    keys = changed_keys([(t.policy_movements, F.col("policy_id")), (t.policy_feed, F.col("policy_id"))],
-                        "load_ts", since).select(F.col("key").alias("policy_id"))
+    keys = changed_keys([(t.policy_movements, F.col("policy_id")), (t.policy_feed, F.col("policy_id")),
+                         (t.policy_entries, F.col("policy_id"))], "load_ts", since).select(F.col("key").alias("policy_id"))
     m = restrict_to_keys(t.policy_movements, keys, "policy_id")
     latest = keep_latest(m, "policy_id", ["snapshot_date"])
     first = keep_earliest(m, "policy_id", ["snapshot_date"]).select(
@@ -232,34 +234,39 @@ def build_policies(spark: SparkSession, tables_dir: str,
     p = (latest.join(first, "policy_id", "left").join(events, "policy_id", "left"))
     p = lookup_with_default(p, _business(t).withColumnRenamed("segment", "business_segment"),
                             "business_id")
-    biz_type = t.businesses.select("business_id", code("business_type").alias("business_type"))
-    p = lookup_with_default(p, biz_type, "business_id")
-    p = contract_end(p, key="policy_id", start_col="effective_from", stated_end_col="effective_to",
-                     stored_end_col="effective_to", is_fleet=F.coalesce("is_fleet", F.lit(False)),
-                     is_lease=F.coalesce(F.col("business_type") == LEASE_TYPE, F.lit(False)),
-                     company_col="company", lease_years=LEASE_YEARS)
+    p = _with_contract_end(t, p)
+    p = p.join(first_receipts(t.policy_entries), "policy_id", "left").withColumn(
+        "start_date", F.coalesce("first_receipt", "effective_from"))
+    products = t.products.select("product", "product_type", "distributor")
+    p = lookup_with_default(p, keep_earliest(products, "product", ["product_type", "distributor"]), "product")
     contract = F.coalesce(F.col("issue_date"), F.to_date("issue_event_ts"))
     p = classify_parties(p.withColumn("tax_id", clean_tax_id("tax_id")), "tax_id")
     return p.select(
-        "policy_id", contract.alias("contract_date"), F.col("effective_from").alias("start_date"),
-        F.greatest(contract, F.col("effective_from")).alias("booking_date"), "contract_end",
-        "status", "product", "company", "business_id", "business_segment", "is_fleet",
+        "policy_id", F.col("business_channel").alias("channel"), contract.alias("contract_date"), "start_date",
+        F.greatest(contract, F.col("start_date")).alias("booking_date"), "contract_end",
+        "status", "product", "product_type", "distributor", "company", "business_id", "business_segment", "is_fleet",
         "is_affinity", "office_code", "tax_id", "party_type", "issue_event_ts", "premium",
         "initial_premium", "load_ts")
 
 
+def _with_contract_end(t: Tables, policies: DataFrame) -> DataFrame:
+    """Add the type and company of each policy's business, and its contract end."""
+    firms = t.businesses.select("business_id", code("business_type").alias("business_type"),
+                                F.col("company").alias("business_company"))
+    rows = lookup_with_default(policies, firms, "business_id").join(lease_months(t.policy_entries), "policy_id", "left")
+    return contract_end(rows, start_col="effective_from", stated_end_col="effective_to", stored_end_col="effective_to",
+                        is_fleet=F.coalesce(F.col("business_type") == "FL", F.lit(False)),
+                        is_lease=F.coalesce(F.col("business_type").isin(*LEASE_TYPES), F.lit(False)),
+                        company_col="business_company", lease_years=LEASE_YEARS, months_col="lease_months")
+
+
 def contract_end_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contract end of every policy (latest snapshot): fleet stated end, lease start plus
-    years, else the stored end."""
+    years or plus the months of its movements, else the stored end."""
     t = Tables(spark, tables_dir)
     latest = keep_latest(t.policy_movements, "policy_id", ["snapshot_date"])
-    b = t.businesses.select("business_id", code("business_type").alias("business_type"))
-    p = lookup_with_default(latest, b, "business_id")
-    p = contract_end(p, key="policy_id", start_col="effective_from", stated_end_col="effective_to",
-                     stored_end_col="effective_to", is_fleet=F.coalesce(F.col("business_type") == "FL", F.lit(False)),
-                     is_lease=F.coalesce(F.col("business_type") == LEASE_TYPE, F.lit(False)),
-                     company_col="company", lease_years=LEASE_YEARS)
-    return p.select("policy_id", "company", "business_type", "effective_from", "effective_to", "contract_end")
+    return _with_contract_end(t, latest).select(
+        "policy_id", "company", "business_type", "effective_from", "effective_to", "contract_end")
 
 
 def first_available_source(spark: SparkSession, tables_dir: str) -> DataFrame:

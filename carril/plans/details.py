@@ -10,6 +10,7 @@ from carril.session import cut_lineage
 from carril.sources.tables import Tables
 
 NO_OPERATOR_BEFORE = "2012-12-12"  # openings before this day have no reliable operator or time
+LEASE_TYPES = ("RE", "RT")         # business types of leasing firms
 
 
 def _newest(rows: DataFrame, key: str, order: str) -> DataFrame:
@@ -20,6 +21,19 @@ def _newest(rows: DataFrame, key: str, order: str) -> DataFrame:
     return best.select(key, "row.*")
 
 
+def first_receipts(entries: DataFrame) -> DataFrame:
+    """Day from which each policy's first valid receipt takes effect, else its first receipt of any kind."""
+    valid = (code("status") == "EM") & code("situation").isin("PT", "PA", "IM")
+    return entries.where(code("entry_type") == "RECI").groupBy("policy_id").agg(F.coalesce(
+        F.min(F.when(valid, F.col("effective_on"))), F.min("effective_on")).alias("first_receipt"))
+
+
+def lease_months(entries: DataFrame) -> DataFrame:
+    """Months that the uncancelled movements of each leased policy add up to; NULL without any."""
+    counted = code("entry_type").isin("ALCN", "PRTC", "PROG", "AMPL") & ~code("status").eqNullSafe("A")
+    return entries.where(counted).groupBy("policy_id").agg(F.sum("months").cast("int").alias("lease_months"))
+
+
 def policy_channel_and_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Channel, contract, start, booking and end date of every policy in its latest snapshot.
 
@@ -29,30 +43,24 @@ def policy_channel_and_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     policies = _newest(t.policy_movements.select("policy_id", "snapshot_date", "business_id", "issue_date",
                                                  "effective_from", "effective_to"), "policy_id", "snapshot_date")
-    kind, valid = code("entry_type"), (code("status") == "EM") & code("situation").isin("PT", "PA", "IM")
-    months = kind.isin("ALCN", "PRTC", "PROG", "AMPL") & ~code("status").eqNullSafe("A")
-    entries = t.policy_entries.groupBy("policy_id").agg(
-        F.min(F.when((kind == "RECI") & valid, F.col("effective_on"))).alias("valid_receipt"),
-        F.min(F.when(kind == "RECI", F.col("effective_on"))).alias("any_receipt"),
-        F.sum(F.when(months, F.col("months"))).alias("lease_months"))
     firms = t.businesses.select("business_id", (code("aggregator") == "MOVIL").alias("mobile"),
-                                (code("business_type").isin("RE", "RT") & (F.col("company") == 3)).alias("lease"))
-    rows = policies.join(entries, "policy_id", "left").join(firms, "business_id", "left").withColumn(
-        "start_date", F.coalesce("valid_receipt", "any_receipt", "effective_from"))
+                                (code("business_type").isin(*LEASE_TYPES) & (F.col("company") == 3)).alias("lease"))
+    rows = (policies.join(first_receipts(t.policy_entries), "policy_id", "left")
+            .join(lease_months(t.policy_entries), "policy_id", "left").join(firms, "business_id", "left")
+            .withColumn("start_date", F.coalesce("first_receipt", "effective_from")))
     return rows.select(
         "policy_id", F.when(F.col("mobile"), F.lit("L")).alias("channel"), F.col("issue_date").alias("contract_date"), "start_date",
         F.greatest("issue_date", "start_date").alias("booking_date"),
-        F.when(F.col("lease") & F.col("lease_months").isNotNull(), F.add_months("effective_from", F.col("lease_months").cast("int")))
+        F.when(F.col("lease") & F.col("lease_months").isNotNull(), F.add_months("effective_from", F.col("lease_months")))
         .otherwise(F.col("effective_to")).alias("end_date"))
 
 
-def inspection_openings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each requested inspection with its issue and the first audit row that opened it."""
-    t = Tables(spark, tables_dir)
-    issues = _newest(t.operations.where(code("op_type") == "I").select("doc_id", "issue_ts", "operator"), "doc_id", "issue_ts")
-    requests = t.inspection_requests.groupBy("doc_id").agg(F.max("handled_on").alias("handled_on"))
+def openings(operations: DataFrame, requests: DataFrame, audit: DataFrame) -> DataFrame:
+    """Each requested inspection among ``operations`` with the first audit row that opened it."""
+    issues = _newest(operations.where(code("op_type") == "I").select("doc_id", "issue_ts", "operator"), "doc_id", "issue_ts")
+    requests = requests.groupBy("doc_id").agg(F.max("handled_on").alias("handled_on"))
     named = (code("event_type") == "I") & F.col("assessor").isNotNull() & ~F.col("assessor").isin(0, 99999)
-    opened = (t.inspection_audit.where(named | (F.col("assessor") == 67777)).where("generated_ts is not null")
+    opened = (audit.where(named | (F.col("assessor") == 67777)).where("generated_ts is not null")
               .groupBy("doc_id", "handled_on")
               .agg(F.min_by(F.struct("generated_ts", "operator", "assessor"), "generated_ts").alias("opening")))
     known = F.col("issue_ts").isNull() | (F.col("issue_ts") >= F.lit(NO_OPERATOR_BEFORE).cast("timestamp_ntz"))
@@ -61,6 +69,12 @@ def inspection_openings(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(known, F.col("opening.operator")).alias("opened_by"), F.col("opening.assessor").alias("assessor"))
 
 
+def inspection_openings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every requested inspection with its issue and the first audit row that opened it."""
+    t = Tables(spark, tables_dir)
+    return openings(t.operations, t.inspection_requests, t.inspection_audit)
+
+
 def widen_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quote table with business, channel, prior insurance, product and vehicle of each quote.
 
