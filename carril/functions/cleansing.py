@@ -56,18 +56,6 @@ def offline_tax_id(tax_id: Column | str, policy_id: Column | str, row_id: Column
                   F.substring(F.concat(F.lit("#"), fallback), 1, 10)).otherwise(_c(tax_id))
 
 
-def normalize_tax_ids(df: DataFrame, col: str, row_id_col: str, mode: str = "web",
-                      policy_col: str | None = None) -> DataFrame:
-    """Clean a tax-id column in place; ``mode`` is ``web`` or ``offline``."""
-    if mode == "web":
-        return df.withColumn(col, web_tax_id(col, row_id_col))
-    if mode == "offline":
-        if policy_col is None:
-            raise ValueError("offline tax ids need the policy column")
-        return df.withColumn(col, offline_tax_id(col, policy_col, row_id_col))
-    raise ValueError(f"unknown mode {mode!r}")
-
-
 # ------------------------------------------------------------------------ fixed-width keys
 
 # Vehicle code layout: make (5), model (3), submodel (3), trim (3), padded to 18.
@@ -151,14 +139,6 @@ def sanitize_birth_date(text: Column | str, legacy: Column | str) -> Column:
     return F.when(_c(text).isNull(), bounded_date(legacy)).otherwise(parse_day(text))
 
 
-def sanitize_dates(df: DataFrame, rules: Mapping[str, tuple[str, str | None]]) -> DataFrame:
-    """``rules`` maps output column to (text column, legacy date column or None)."""
-    out = {}
-    for name, (text, legacy) in rules.items():
-        out[name] = sanitize_birth_date(text, legacy) if legacy else parse_day(text)
-    return df.withColumns(out)
-
-
 def month_or_year_date(value: Column | str) -> Column:
     """yyyyMM gives the 15th of that month, yyyy gives 1 January; anything else NULL."""
     v = _c(value)
@@ -222,14 +202,6 @@ def tenure_years(since: Column | str, at: Column | str) -> Column:
         F.floor(diff / 10000).cast("int"))
 
 
-def add_date_keys_and_tenure(df: DataFrame, since_col: str, at_col: str) -> DataFrame:
-    return df.withColumns({
-        f"{since_col}_key": date_key(since_col),
-        f"{at_col}_key": date_key(at_col),
-        "tenure": tenure_years(since_col, at_col),
-    })
-
-
 # ---------------------------------------------------------------------------- sentinels
 
 def normalize_sentinels(df: DataFrame, rules: Mapping[str, tuple[str, object]]) -> DataFrame:
@@ -258,15 +230,6 @@ def normalize_sentinels(df: DataFrame, rules: Mapping[str, tuple[str, object]])
 
 # ------------------------------------------------------------------------------- recoding
 
-def map_code(c: Column | str, mapping: Mapping[object, object], default=None,
-             passthrough: bool = False) -> Column:
-    """Look a code up in a literal table; a miss gives ``default`` or the value itself."""
-    table = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
-    hit = F.try_element_at(table, _c(c))
-    fallback = _c(c) if passthrough else F.lit(default)
-    return F.coalesce(hit, fallback)
-
-
 DEFAULT_BRANCH = "2800"
 
 
@@ -281,11 +244,6 @@ def recode_company(company: Column | str) -> Column:
     return F.when(_c(company) == 3, F.lit(3)).otherwise(F.lit(1))
 
 
-def recode_values(df: DataFrame, mappings: Mapping[str, Column]) -> DataFrame:
-    """Apply a set of recoding expressions (built with ``map_code`` and friends)."""
-    return df.withColumns(dict(mappings))
-
-
 # ---------------------------------------------------------------------------- fallbacks
 
 def fill_from_fallback(primary: Column | str, fallbacks: Sequence[Column], empty=0,

@@ -26,26 +26,3 @@ def classify_parties(df: DataFrame, tax_id_col: str, out_col: str = "party_type"
     if sex_col:
         out = out.withColumn(sex_col, F.when(F.col(out_col) == COMPANY, F.lit(0)).otherwise(F.col(sex_col)))
     return out
-
-
-def resolve_products(df: DataFrame, rules: DataFrame, match_cols: list[str],
-                     out_col: str = "product") -> DataFrame:
-    """Product from a rule table with wildcards and priorities.
-
-    ``rules`` has the ``match_cols`` (NULL or ``*`` is a wildcard), ``priority`` (lower wins)
-    and ``product``. Each row takes the best-priority rule whose non-wildcard columns all
-    match; rows with no rule get NULL. Rules are resolved once per distinct combination of
-    the match values (a small set) and joined back, so the fact is never multiplied.
-    """
-    combos = df.select(*match_cols).distinct()
-    r = rules.select(*[F.col(c).alias(f"__r_{c}") for c in match_cols], "priority",
-                     F.col("product").alias("__product"))
-    cond = None
-    for c in match_cols:
-        wild = F.col(f"__r_{c}").isNull() | (F.col(f"__r_{c}").cast("string") == "*")
-        m = wild | (F.col(f"__r_{c}").cast("string") == F.col(c).cast("string"))
-        cond = m if cond is None else cond & m
-    best = (combos.join(F.broadcast(r), cond, "inner")
-            .groupBy(*match_cols).agg(F.min_by("__product", F.struct("priority", "__product")).alias(out_col)))
-    keys = [df[c].eqNullSafe(best[c]) for c in match_cols]
-    return df.join(best, keys, "left").select(*[df[c] for c in df.columns], best[out_col])

@@ -64,7 +64,9 @@ def _models(t: Tables) -> DataFrame:
 QUOTE_COLUMNS = ["quote_key", "source", "issued_at", "aggregator", "channel", "tax_id", "party_type",
                  "postcode", "model_id", "vehicle_type", "product", "distributor", "birth_date",
                  "licence_date", "build_date", "vehicle_value", "premium", "error_code",
-                 "warning_code", "request_id", "status", "company", "load_ts"]
+                 "warning_code", "request_id", "status", "business_id", "segment", "prior_insurer",
+                 "prior_years", "prior_claims", "company", "load_ts"]
+NO_BUSINESS = "0"
 
 
 def web_quotes(t: Tables, since: dt.datetime, as_of: dt.date) -> DataFrame:
@@ -86,6 +88,10 @@ def web_quotes(t: Tables, since: dt.datetime, as_of: dt.date) -> DataFrame:
     res = C.classify_result_code("error_code", "premium", F.col("code_type"))
     sims = sims.join(links.select("sim_id", "request_id"), "sim_id", "left")
     aggregator = F.when(F.trim("aggregator") != "", F.col("aggregator"))
+    # whoever names an insurer or insured years has no claims unless stated
+    declared = (F.coalesce("prior_insurer", F.lit(0)) != 0) | (F.coalesce("prior_years", F.lit(0)) != 0)
+    prior = [F.when(declared, F.coalesce(name, F.lit(0))).otherwise(F.col(name)).alias(name)
+             for name in ("prior_insurer", "prior_years", "prior_claims")]
     out = sims.select(
         (F.col("sim_id").cast("decimal(20,0)") + F.lit(WEB_ID_OFFSET)).cast("decimal(20,0)").alias("quote_key"),
         C.parse_event_timestamp("issued_text").alias("issued_at"),
@@ -99,7 +105,8 @@ def web_quotes(t: Tables, since: dt.datetime, as_of: dt.date) -> DataFrame:
         C.fill_from_fallback("vehicle_value", [C.catalog_price("catalog_price")]).cast("decimal(18,2)").alias("vehicle_value"),
         "premium", res["error_code"].alias("error_code"), res["warning_code"].alias("warning_code"),
         F.coalesce("request_id", F.lit(0)).cast("bigint").alias("request_id"),
-        F.lit(None).cast("string").alias("status"), "company", "load_ts")
+        F.lit(None).cast("string").alias("status"), F.lit(NO_BUSINESS).alias("business_id"),
+        F.lit(None).cast("int").alias("segment"), *prior, "company", "load_ts")
     return out
 
 
@@ -110,10 +117,12 @@ def offline_quotes(t: Tables, since: dt.datetime) -> DataFrame:
     q = offline_scope_rows(q)
     models = t.vehicle_models.select(*VEHICLE_KEY, "model_id", "vehicle_type")
     q = lookup_with_default(q, keep_earliest(models, VEHICLE_KEY, ["model_id"]), VEHICLE_KEY)
+    firms = _business(t).select("business_id", "segment", "business_channel", F.lit(True).alias("known"))
+    q = lookup_with_default(q, firms, "business_id")
     return q.select(
         F.col("quote_id").cast("decimal(20,0)").alias("quote_key"),
         C.parse_event_timestamp("issued_text").alias("issued_at"),
-        F.lit(None).cast("string").alias("aggregator"), code("channel").alias("channel"),
+        F.lit(None).cast("string").alias("aggregator"), F.coalesce("business_channel", code("channel")).alias("channel"),
         C.offline_tax_id("tax_id", "target_id", "quote_id").alias("tax_id"),
         "postcode", "model_id", "vehicle_type", F.lit(UNKNOWN_PRODUCT).alias("product"),
         F.lit(None).cast("string").alias("distributor"), F.lit(None).cast("date").alias("birth_date"),
@@ -121,7 +130,10 @@ def offline_quotes(t: Tables, since: dt.datetime) -> DataFrame:
         C.year_start(F.col("model_year").try_cast("int"), 1901, 9999).alias("build_date"),
         F.lit(None).cast("decimal(18,2)").alias("vehicle_value"), "premium", "error_code",
         F.lit(0).alias("warning_code"), F.coalesce("request_id", F.lit(0)).alias("request_id"),
-        rcode("status").alias("status"), "company", "load_ts")
+        rcode("status").alias("status"),
+        F.when(F.col("known"), F.col("business_id")).otherwise(F.lit(NO_BUSINESS)).alias("business_id"), "segment",
+        *[F.lit(None).cast("int").alias(name) for name in ("prior_insurer", "prior_years", "prior_claims")],
+        "company", "load_ts")
 
 
 def build_quotes(spark: SparkSession, tables_dir: str, since: dt.datetime | str = DEFAULT_WATERMARK,

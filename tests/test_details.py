@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from carril.functions.cleansing import DISCOUNT_TIERS, discount_tier, expand_discount_tier, normalize_sentinels
 from carril.plans import conformed, details
 from carril.sources.tables import SCHEMAS
 
@@ -90,3 +92,31 @@ def test_openings(spark, tables):
     assert got == {
         9_500_001: (TIME(2018, 5, 2), "new", DAY(2018, 5, 3), TIME(2018, 5, 3), "c", 67777),
         9_500_002: (TIME(2012, 12, 11), "early", DAY(2012, 12, 11), None, None, 8)}
+
+
+def test_quotes_carry_business_and_prior_insurance(spark, sf_small):
+    quotes = conformed.build_quotes(spark, sf_small).cache()
+    offline, web = quotes.where("source = 'O'"), quotes.where("source = 'W'")
+    firms = spark.read.parquet(f"{sf_small}/businesses.parquet").select("business_id", "aggregator", F.col("segment").alias("own"), F.lit(True).alias("listed"))
+    known = offline.drop("aggregator").where("business_id <> '0'").join(firms, "business_id", "left")
+    assert known.count() > 0
+    assert known.where("listed is null or not segment <=> own").count() == 0
+    assert known.where("upper(trim(aggregator)) = 'MOVIL' and not channel <=> 'L'").count() == 0
+    declared = "coalesce(prior_insurer, 0) <> 0 or coalesce(prior_years, 0) <> 0"
+    assert web.where(declared).count() > 0
+    assert web.where(declared).where("prior_insurer is null or prior_years is null or prior_claims is null").count() == 0
+    assert web.where("business_id <> '0'").count() == 0
+
+
+def test_sentinels_become_null_or_a_default(spark):
+    rows = spark.createDataFrame([(0, " ", None, "x"), (7, "a", 3, "y"), (None, None, None, None)], "n int, blank string, gap int, swap string")
+    got = normalize_sentinels(rows, {"n": ("nullif", 0), "blank": ("blank_null", None), "gap": ("default", 9), "swap": ("replace", ("x", "z"))})
+    assert [tuple(row) for row in got.collect()] == [(None, None, 9, "z"), (7, "a", 3, "y"), (None, None, 9, None)]
+
+
+def test_discount_tier_is_the_first_with_an_amount(spark):
+    rows = spark.createDataFrame([(0, 5, 5), (1, 0, 0), (None, None, 2), (0, None, 0)], "a int, b int, c int")
+    tiers = rows.select(discount_tier(dict(zip(DISCOUNT_TIERS, map(F.col, "abc"), strict=True))).alias("tier"))
+    assert [tuple(row) for row in tiers.collect()] == [(30,), (20,), (40,), (0,)]
+    flags = tiers.select(*[flag.alias(name) for name, flag in expand_discount_tier("tier").items()])
+    assert [tuple(row) for row in flags.collect()] == [(0, 1, 0), (1, 0, 0), (0, 0, 1), (0, 0, 0)]
