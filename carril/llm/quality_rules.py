@@ -1,9 +1,14 @@
 """Quality rules whose thresholds keep the share of wrongly rejected documents under control.
 
-Each rule rejects documents above a cutoff of one measure. Cutoffs are chosen per stratum on
-labelled documents. A cutoff is admissible when an exact binomial test shows, at a confidence
-corrected for the number of strata and rules, that it rejects no more than the allowed share of
-good documents. Of the admissible cutoffs, the one that gains most is taken.
+All rules share one score: how far the worst measure of a document goes, relative to that
+measure's limit. Each stratum has one cutoff of the score, chosen on labelled documents. A cutoff
+is admissible when an exact binomial test shows, at a confidence corrected for the number of
+strata, that it rejects no more than the allowed share of good documents. Of the admissible
+cutoffs, the one that gains most is taken. The score doesn't depend on the labels and a lower
+cutoff rejects all that a higher one does, so the number of cutoffs needs no correction.
+
+The test needs a number of good labels: at 2 percent and an error of 5 percent 149 for one stratum
+and 217 for each of four. Strata with fewer have no cutoff, and only the base rules hold there.
 
 Measures, tests and verdicts are built-in SQL functions throughout.
 """
@@ -18,13 +23,14 @@ from carril.session import cut_lineage
 _SPACES = " \t\n\x0b\f\r"
 _SYMBOLS = "#*$%&|<>"
 _SPAN = 8  # words of a window that counts as repeated
-# Per rule, a measure in whole steps (mostly thousandths); higher is worse.
+# Per rule, a measure in thousandths of its limit; higher is worse.
 RULES = {
-    "symbols": "floor(try_divide(1000 * n_symbols, word_chars))",
-    "repeated_words": "floor(try_divide(1000 * n_repeat_words, n_words))",
-    "repeated_lines": "floor(try_divide(1000 * n_dup_lines, n_words))",
-    "long_words": "floor(try_divide(20 * word_chars, n_words))",
+    "symbols": "50000 * n_symbols / word_chars",  # 2 in 100 characters
+    "repeated_words": "10000 * n_repeat_words / (3 * n_words)",  # 30 in 100 words
+    "repeated_lines": "100000 * n_dup_lines / (3 * n_words)",  # 3 in 100 words
+    "long_words": "500 * word_chars / (n_words * usual_length)",  # twice the stratum's usual length
 }
+BASE_FAILED = "n_words < 20 or 100 * n_repeat_words > 30 * n_words"
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -88,34 +94,44 @@ def binomial_tail(k: Column, n: Column, rate: float) -> Column:
     return F.when(k < n * rate, F.least(first * total, F.lit(1.0))).otherwise(F.lit(1.0))
 
 
-def choose_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "lang", false_rejections: float = 0.02,
+def score(measured: DataFrame, stratum: str = "lang") -> DataFrame:
+    """Add ``stratum`` and ``score``, the worst measure in thousandths of its limit, to measured documents.
+
+    Documents that the base rules reject score 0. How long words usually are is the median over
+    the stratum's documents, as languages differ in it.
+    """
+    rows = measured.withColumn("stratum", F.coalesce(F.col(stratum).cast("string"), F.lit("")))
+    usual = rows.where("n_words > 0").groupBy("stratum").agg(F.expr("percentile_approx(word_chars / n_words, 0.5)").alias("usual_length"))
+    worst = F.floor(F.greatest(*map(F.expr, RULES.values())))
+    return (rows.join(F.broadcast(usual), "stratum", "left")
+            .withColumn("score", F.when(F.expr(BASE_FAILED), F.lit(0)).otherwise(worst)).drop("usual_length"))
+
+
+def choose_cutoffs(scored: DataFrame, labels: DataFrame, false_rejections: float = 0.02,
                    error: float = 0.05, good_worth: float = 20.0) -> DataFrame:
-    """Cutoff of every rule in every stratum: ``stratum``, ``rule``, ``cutoff``.
+    """Cutoff of the score in every stratum that has one: ``stratum``, ``cutoff``.
 
-    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; others are ignored). All rules
-    together wrongly reject at most ``false_rejections`` of a stratum's good documents, with
+    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; others are ignored). Beyond the base
+    rules, at most ``false_rejections`` of a stratum's good documents are wrongly rejected, with
     probability 1 - ``error`` over all strata. Among the admissible cutoffs, the best has the most
-    rejected bad documents less ``good_worth`` times the rejected good ones; without a gain, the
-    rule has no cutoff there.
+    rejected bad documents less ``good_worth`` times the rejected good ones; without a gain, there
+    is no cutoff. Strata with too few good labels for any test don't count in the correction.
     """
-    values = F.explode(F.array(*[
-        F.struct(F.lit(name).alias("rule"), F.expr(rule).alias("value"))
-        for name, rule in RULES.items()]))
-    rated = measured.where("n_words > 0").join(labels.where("quality in (0, 1)").select("doc_id", "quality").distinct(), "doc_id")
-    steps = (rated.select(F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"), "quality", values.alias("v"))
-             .groupBy("stratum", "v.rule", "v.value")
+    rated = scored.where("n_words > 0").join(labels.where("quality in (0, 1)").select("doc_id", "quality").distinct(), "doc_id")
+    steps = (rated.groupBy("stratum", "score")
              .agg(F.sum("quality").cast("double").alias("good"), F.sum(1 - F.col("quality")).cast("double").alias("bad")))
-    group = Window.partitionBy("stratum", "rule")
-    above = group.orderBy("value").rowsBetween(1, Window.unboundedFollowing)
-    strata = steps.select("stratum").distinct().count()
+    strata = (steps.groupBy("stratum").agg(F.sum("good").alias("good"))
+              .where(F.pow(F.lit(1 - false_rejections), F.col("good")) <= error).count())
+    group = Window.partitionBy("stratum")
+    above = group.orderBy("score").rowsBetween(1, Window.unboundedFollowing)
     counted = steps.withColumns({
         "all_good": F.sum("good").over(group),
         "lost": F.coalesce(F.sum("good").over(above), F.lit(0.0)),
         "caught": F.coalesce(F.sum("bad").over(above), F.lit(0.0))})
-    chance = binomial_tail(F.col("lost"), F.col("all_good"), false_rejections / len(RULES))
+    chance = binomial_tail(F.col("lost"), F.col("all_good"), false_rejections)
     gain = F.col("caught") - good_worth * F.col("lost")
-    return (counted.where((gain > 0) & (F.col("lost") < F.col("all_good") * false_rejections / len(RULES))).where(chance <= error / (max(strata, 1) * len(RULES)))
-            .groupBy("stratum", "rule").agg(F.max_by("value", F.struct(gain, F.col("value"))).alias("cutoff")))
+    return (counted.where((gain > 0) & (F.col("lost") < F.col("all_good") * false_rejections)).where(chance <= error / max(strata, 1))
+            .groupBy("stratum").agg(F.max_by("score", F.struct(gain, F.col("score"))).alias("cutoff")))
 
 
 def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
@@ -123,19 +139,19 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFram
 
     ``docs`` needs ``doc_id``, ``text`` and the stratum's column. Returns ``doc_id``, the measures,
     ``base_failed`` (fewer than 20 words, or over 30 percent repeated ones) and ``kept``. Without
-    labels for its stratum, a document is judged by the base rules alone.
+    enough labels for its stratum, a document is judged by the base rules alone.
     """
     measured = cut_lineage(measure(docs.select("doc_id", "text", stratum)).drop("text"), "measures")
-    cutoffs = choose_cutoffs(measured, labels, stratum).groupBy("stratum").agg(
-        F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
-    failed = F.expr("n_words < 20 or 100 * n_repeat_words > 30 * n_words")
-    beyond = [F.coalesce(F.expr(rule) > F.col("cutoffs")[name], F.lit(False)) for name, rule in RULES.items()]
-    rejected = beyond[0]
-    for more in beyond[1:]:
-        rejected = rejected | more
-    rows = measured.withColumn("stratum", F.coalesce(F.col(stratum).cast("string"), F.lit(""))).join(cutoffs, "stratum", "left")
-    return rows.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                       failed.alias("base_failed"), (~failed & ~rejected).alias("kept"))
+    return _verdicts(measured, labels, stratum).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def _verdicts(measured: DataFrame, labels: DataFrame, stratum: str) -> DataFrame:
+    """Add ``base_failed`` and ``kept`` to measured documents."""
+    scored = score(measured, stratum)
+    beyond = F.coalesce(F.col("score") > F.col("cutoff"), F.lit(False))
+    return (scored.join(F.broadcast(choose_cutoffs(scored, labels)), "stratum", "left")
+            .withColumn("base_failed", F.expr(BASE_FAILED)).withColumn("kept", ~F.col("base_failed") & ~beyond))
 
 
 def quality_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
