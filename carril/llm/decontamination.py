@@ -10,17 +10,19 @@ found is then computed exactly.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carril.llm.text import PUNCTUATION, HashIndex, ngrams, scan_words, text_chunks
 
 RADIUS = 15
+SIMILARITY = 0.8
 INDEX_CHARS = 4_000_000  # benchmark text that one index holds; a larger benchmark takes several
 _BITS = np.arange(64, dtype=np.uint64)
 HITS = "doc_id long, item_id long, first_word long, n_words long, similarity double"
@@ -49,7 +51,7 @@ class BenchmarkIndex:
         pairs = np.unique(np.stack((hashes, owners.astype(np.uint64))), axis=1)
         self.shingles = HashIndex(hashes)
         self.weights = 1 / np.bincount(self.shingles.find(pairs[0]), minlength=1)
-        self.item_ids, self.counts, self.shingle = np.array(item_ids), words.counts, shingle
+        self.item_ids, self.counts, self.shingle = item_ids, words.counts, shingle
         self.prints = np.zeros(len(item_ids), np.uint64)
         self.sets: list[dict[int, float]] = [{} for _ in item_ids]
         weights = self.weights[self.shingles.find(hashes)] if len(hashes) else np.empty(0)
@@ -82,15 +84,15 @@ class BenchmarkIndex:
     def search(self, hashes: np.ndarray, known: np.ndarray, n_words: int, least: float) -> dict[int, tuple]:
         """Best window of a text for each item that it holds: similarity, first word, words.
 
-        ``hashes`` are the text's shingles and ``known`` their indexes in the benchmark or -1.
+        ``hashes`` are the text's shingles and ``known`` tells which of them the index has.
         """
-        weights = np.where(known >= 0, self.weights[known], 1.0)
-        hits = np.flatnonzero(known >= 0)
+        weights = np.where(known, self.weights[self.shingles.find(hashes)], 1.0)
+        hits = np.flatnonzero(known)
         best: dict[int, tuple] = {}
         for group in np.split(hits, np.flatnonzero(np.diff(hits) > self.longest) + 1):
             low, high = max(0, group[0] - self.longest), min(len(hashes), group[-1] + self.longest + 1)
             sums = np.concatenate((np.zeros((1, 64)), np.cumsum(_votes(hashes[low:high], weights[low:high]), 0)))
-            seen = np.concatenate(([0], np.cumsum(known[low:high] >= 0)))
+            seen = np.concatenate(([0], np.cumsum(known[low:high])))
             for length, items in self.by_length:
                 span = min(length, n_words) - self.shingle + 1
                 starts = np.arange(len(sums) - span)
@@ -106,7 +108,7 @@ class BenchmarkIndex:
         return best
 
 
-def benchmark_passages(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, similarity: float = 0.8,
+def benchmark_passages(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, similarity: float = SIMILARITY,
                        index_chars: int = INDEX_CHARS) -> DataFrame:
     """Documents that hold a benchmark item, with its best matching window.
 
@@ -118,18 +120,19 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, shingle: int = 5,
     parts of ``index_chars`` characters, each of which is sent to all tasks.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
+    found = [docs.mapInArrow(partial(_search, index=index, similarity=similarity), HITS)
+             for index in _indexes(benchmark, shingle, index_chars)]
+    return reduce(DataFrame.union, found)
+
+
+def _indexes(benchmark: DataFrame, shingle: int = 5, index_chars: int = INDEX_CHARS) -> Iterator[Broadcast]:
+    """The benchmark's items in parts of ``index_chars`` characters, each as a broadcast index."""
     items = benchmark.select(F.col("item_id").cast("long"), "text")
     parts = int((items.agg(F.sum(F.length("text"))).first()[0] or 0) // index_chars) + 1
-    found = []
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        index = docs.sparkSession.sparkContext.broadcast(
+        yield items.sparkSession.sparkContext.broadcast(
             BenchmarkIndex([row.item_id for row in rows], [row.text for row in rows], shingle))
-        found.append(docs.mapInArrow(partial(_search, index=index, similarity=similarity), HITS))
-    hits = found[0]
-    for more in found[1:]:
-        hits = hits.union(more)
-    return hits
 
 
 def benchmark_passages_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,25 +142,46 @@ def benchmark_passages_in_documents(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item; all columns stay."""
-    hits = benchmark_passages(docs, benchmark).select("doc_id").distinct()
-    return docs.join(hits, "doc_id", "left_anti").select(docs.columns)
+    """The documents that hold no benchmark item; all columns stay.
+
+    Every row is judged by its own text, also where ``doc_id`` is NULL or repeated.
+    """
+    for index in _indexes(benchmark):
+        docs = docs.where(~_holds_item(index)("text"))
+    return docs
+
+
+def _holds_item(index, similarity: float = SIMILARITY) -> Callable:
+    """Function of a text column: whether the text holds an item of the index."""
+    @F.arrow_udf("boolean")
+    def holds(texts: pa.Array) -> pa.Array:
+        held = np.zeros(len(texts), bool)
+        held[[row for row, _ in _found(pa.RecordBatch.from_arrays([texts], ["text"]), index.value, similarity)]] = True
+        return pa.array(held)
+
+    return holds
+
+
+def _found(batch: pa.RecordBatch, index: BenchmarkIndex, similarity: float) -> Iterator[tuple[int, dict[int, tuple]]]:
+    """Rows of a batch that hold items, with the best window for each item."""
+    before = 0
+    for _, texts in text_chunks(batch):
+        words = scan_words(texts, PUNCTUATION, fold_case=True)
+        hashes, at = ngrams(words, index.shingle)
+        known = index.shingles.find(hashes) >= 0
+        first = np.searchsorted(at, words.first)
+        for doc in np.unique(np.searchsorted(words.first, at[known], "right") - 1).tolist():
+            own = slice(first[doc], first[doc + 1])
+            best = index.search(hashes[own], known[own], int(words.counts[doc]), similarity)
+            if best:
+                yield before + doc, best
+        before += len(texts)
 
 
 def _search(batches: Iterator[pa.RecordBatch], index, similarity: float) -> Iterator[pa.RecordBatch]:
-    index = index.value
     for batch in batches:
-        found = []
-        for rows, texts in text_chunks(batch):
-            words = scan_words(texts, PUNCTUATION, fold_case=True)
-            hashes, at = ngrams(words, index.shingle)
-            known = index.shingles.find(hashes)
-            first = np.searchsorted(at, words.first)
-            for doc in np.unique(np.searchsorted(words.first, at[known >= 0], "right") - 1).tolist():
-                own = slice(first[doc], first[doc + 1])
-                best = index.search(hashes[own], known[own], int(words.counts[doc]), similarity)
-                found += [(rows.column(0)[doc].as_py(), int(index.item_ids[item]), at, size, score)
-                          for item, (score, at, size) in best.items()]
+        found = [(batch.column(0)[row].as_py(), index.value.item_ids[item], at, size, score)
+                 for row, best in _found(batch, index.value, similarity) for item, (score, at, size) in best.items()]
         yield pa.RecordBatch.from_pydict({
             name: pa.array([hit[k] for hit in found], pa.float64() if name == "similarity" else pa.int64())
             for k, name in enumerate(("doc_id", "item_id", "first_word", "n_words", "similarity"))})

@@ -160,5 +160,10 @@ def quality_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the rules keep; all columns stay."""
-    return docs.join(judge(docs, labels).where("kept").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    """The documents that the rules keep; all columns stay.
+
+    Every row is judged by its own text, also where ``doc_id`` is NULL or repeated.
+    """
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", "text", "lang")
+    measured = cut_lineage(measure(rows).drop("text"), "measures")
+    return _verdicts(measured, labels, "lang").where("kept").select("doc.*")

@@ -116,6 +116,11 @@ def scan_secrets(docs: DataFrame, false_discoveries: float = 0.01, least_random:
     (the kind's place), ``kind`` and ``end``, in that order. An assigned value has at least six
     characters. A NULL or empty text has no spans.
     """
+    return _scan(docs.select("doc_id", "text"), "doc_id", false_discoveries, least_random)
+
+
+def _scan(docs: DataFrame, carried: str, false_discoveries: float = 0.01, least_random: float = 0.001) -> DataFrame:
+    """``base`` and ``spans`` of every row's ``text``, beside the column ``carried``."""
     text = F.coalesce("text", F.lit(""))
     none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int>>")
     found = []
@@ -127,14 +132,14 @@ def scan_secrets(docs: DataFrame, false_discoveries: float = 0.01, least_random:
     tokens = F.transform(_matches(text, TOKEN), lambda span: F.struct(span["start"], span["end"], randomness(span["text"]).alias("chance")))
     some = text.rlike(_ANY)
     scanned = cut_lineage(docs.select(
-        "doc_id", F.when(some, F.array_sort(F.concat(*found))).otherwise(none).alias("base"),
+        carried, F.when(some, F.array_sort(F.concat(*found))).otherwise(none).alias("base"),
         F.when(some, tokens).alias("tokens")), "secrets")
     limits = _limits(scanned, false_discoveries, least_random)
     chosen = F.filter(F.coalesce("tokens", F.array().cast(scanned.schema["tokens"].dataType)), lambda token: (
         (token["chance"]["random"] >= least_random) & (_evidence(token["chance"]["text"]) >= F.coalesce(
             F.get(F.lit(limits), _length_class(token["end"] - token["start"])), F.lit(1 << 30)))))
     free = F.filter(chosen, lambda token: ~F.exists("base", lambda span: (span["start"] < token["end"]) & (token["start"] < span["end"])))
-    return scanned.select("doc_id", "base", F.array_sort(F.concat("base", _as_kind(free, len(KINDS), "random"))).alias("spans"))
+    return scanned.select(carried, "base", F.array_sort(F.concat("base", _as_kind(free, len(KINDS), "random"))).alias("spans"))
 
 
 def _as_kind(spans: Column, rank: int, kind: str) -> Column:
@@ -187,8 +192,11 @@ def secrets_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """The documents with ``mark`` in place of every secret; all columns stay."""
-    found = (scan_secrets(docs).where(F.size("spans") > 0).groupBy("doc_id").agg(F.first("spans").alias("_spans")))
+    """The documents with ``mark`` in place of every secret; all columns stay.
+
+    Every row keeps its own spans, also where ``doc_id`` is NULL or repeated.
+    """
+    found = _scan(docs.select(F.struct("*").alias("doc"), "text"), "doc").select("doc.*", F.col("spans").alias("_spans"))
     text = F.col("text")
     # copy what lies between spans; a span that begins inside the one before adds no mark
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
@@ -197,5 +205,4 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
         F.when(span["start"] >= so_far["at"], F.concat(so_far["text"], F.substring(text, so_far["at"] + 1, span["start"] - so_far["at"]), F.lit(mark)))
         .otherwise(so_far["text"]).alias("text")),
         lambda so_far: F.concat(so_far["text"], F.substring(text, so_far["at"] + 1, F.length(text))))
-    return (docs.join(found, "doc_id", "left").withColumn("text", F.when(F.col("_spans").isNull(), text).otherwise(clean))
-            .select(docs.columns))
+    return found.withColumn("text", F.when(F.size("_spans") > 0, clean).otherwise(text)).select(docs.columns)
