@@ -10,7 +10,8 @@ that begins at a multiple of the block's length in its document. So the search g
    set of maximal exact repeats.
 
 The first step shuffles about five bytes per word. Hits are only counted and compared within a
-slot of the hash space, so a passage in very many documents costs no more than its own words.
+slot of the hash space, so a passage in very many documents costs no more than its own words. Each
+document sends equal blocks and equal windows once, however often it repeats them.
 """
 
 from __future__ import annotations
@@ -71,16 +72,29 @@ def _block_codes(words: Words, block: int) -> tuple[np.ndarray, np.ndarray, np.n
     return hashes, at, np.repeat(np.arange(len(words.counts)), np.maximum(words.counts - block + 1, 0))
 
 
+def _own_keys(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Hashes that are equal only for equal word sequences of one text."""
+    return hashes ^ mix(owner.astype(np.uint64) + np.uint64(1))
+
+
 def _send_blocks(batches: Iterator[pa.RecordBatch], block: int, slots: int) -> Iterator[pa.RecordBatch]:
-    """Every rolling block; the lowest bit of its code marks the non-overlapping ones."""
+    """Every different rolling block of a text; the lowest bit of its code marks those that stand at an anchor."""
     for batch in batches:
         hashes, codes, docs = [np.empty(0, np.uint64)], [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
         for rows, texts in text_chunks(batch):
             words = scan_words(texts)
             found, at, owner = _block_codes(words, block)
-            hashes.append(found)
-            codes.append(_codes(found) | ((at - words.first[owner]) % block == 0))
-            docs.append(rows.column(0).to_numpy(zero_copy_only=False)[owner])
+            if not len(found):
+                continue
+            keys = _own_keys(found, owner)
+            order = np.argsort(keys)
+            begins = np.flatnonzero(np.append(True, keys[order[1:]] != keys[order[:-1]]))
+            marks = np.zeros(len(found), np.uint32)
+            marks[order[begins]] = np.bitwise_or.reduceat((at - words.first[owner])[order] % block == 0, begins)
+            once = np.sort(order[begins])  # in the order of the texts, which packs best
+            hashes.append(found[once])
+            codes.append(_codes(found[once]) | marks[once])
+            docs.append(rows.column(0).to_numpy(zero_copy_only=False)[owner[once]])
         yield pack(np.concatenate(hashes), slots, keys=np.concatenate(codes), docs=np.concatenate(docs))
 
 
@@ -101,7 +115,7 @@ def _match_blocks(batches: Iterator[pa.RecordBatch], slots: int) -> Iterator[pa.
 
 
 def _send_windows(batches: Iterator[pa.RecordBatch], window: int, block: int, slots: int) -> Iterator[pa.RecordBatch]:
-    """The full windows around each hit."""
+    """The full windows around each hit, equal ones of a text once."""
     for batch in batches:
         hashes, docs, places = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int32)]
         for rows, texts in text_chunks(batch):
@@ -113,8 +127,10 @@ def _send_windows(batches: Iterator[pa.RecordBatch], window: int, block: int, sl
             hit[at[np.isin((owner.astype(np.uint64) << np.uint64(32)) | _codes(found), wanted)]] = 1
             sums = np.concatenate(([0], np.cumsum(hit)))
             full, at = ngrams(words, window)
-            near = sums[at + window - block + 1] > sums[at]
+            near = np.flatnonzero(sums[at + window - block + 1] > sums[at])
             owner = np.searchsorted(words.first, at[near], "right") - 1
+            once = np.sort(np.unique(_own_keys(full[near], owner), return_index=True)[1])
+            near, owner = near[once], owner[once]
             hashes.append(full[near])
             docs.append(rows.column(0).to_numpy(zero_copy_only=False)[owner])
             places.append((at[near] - words.first[owner]).astype(np.int32))
@@ -123,7 +139,7 @@ def _send_windows(batches: Iterator[pa.RecordBatch], window: int, block: int, sl
 
 
 def _match_windows(batches: Iterator[pa.RecordBatch], slots: int) -> Iterator[pa.RecordBatch]:
-    """First words of the windows that a document with a smaller id has too."""
+    """One place of each window that a document with a smaller id has too."""
     got = gather(batches, keys=np.uint64, docs=np.int64, places=np.int32)
     order = np.argsort(got["keys"])
     keys, docs = got["keys"][order], got["docs"][order]
@@ -134,10 +150,21 @@ def _match_windows(batches: Iterator[pa.RecordBatch], slots: int) -> Iterator[pa
     yield pack(mix(docs[later].view(np.uint64)), slots, docs=docs[later], found=got["places"][order][later])
 
 
+def _all_places(words: Words, places: np.ndarray, counts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every place of the windows that stand at the given ones, text by text, and how many each text has."""
+    hashes, at = ngrams(words, window)
+    owner = np.repeat(np.arange(len(counts)), np.maximum(words.counts - window + 1, 0))
+    keys = _own_keys(hashes, owner)
+    same = np.isin(keys, keys[np.repeat(np.searchsorted(at, words.first[:-1]), counts) + places])
+    return (at - words.first[owner])[same], np.bincount(owner[same], minlength=len(counts))
+
+
 def _cut_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, texts in text_chunks(batch):
             places, counts = unpack(rows.column(2), np.int32)
+            if len(places):
+                places, counts = _all_places(scan_words(texts), places, counts, window)
             ends = np.cumsum(counts)
             kept, totals, removed = [], [], []
             for text, begin, end in zip(texts, ends - counts, ends, strict=True):
