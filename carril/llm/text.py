@@ -106,6 +106,11 @@ def scan_words(texts: pa.Array, breaks: np.ndarray = WHITE_SPACE, fold_case: boo
     return Words(data, starts, ends, range_hashes(sums, starts, ends), np.searchsorted(starts, offsets), offsets, sums)
 
 
+def running_sums(values: np.ndarray) -> np.ndarray:
+    """Running sums of unsigned 64-bit values, from which ``range_hashes`` hashes any range of them."""
+    return np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(values) * _power_table(_MULTIPLIER, len(values))[:len(values)])))
+
+
 def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of each byte range, the same for equal bytes at any place."""
     return mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, len(sums))[starts])
