@@ -27,6 +27,9 @@ newsletter subscribe subscription signup login search pagination pager form skip
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # First parts of names that tell about a page's layout ("has-sidebar") instead of naming an element.
 _LAYOUT = frozenset("has with without no is not".split())
+# Names of headers that hold an article's title instead of a site's.
+_TITLES = frozenset("article post entry content story".split())
+_UNFINISHED = re.compile(r"<[A-Za-z/!][^<>]*\Z")
 _PASSED_OVER = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th"),
                 "tr": ("td", "th", "tr")}
 
@@ -56,13 +59,18 @@ def path_hash(above: int, label: str) -> int:
 
 
 @lru_cache(1 << 14)
-def names_surroundings(names: str) -> bool:
-    """Whether a class, id or role attribute names something around the main text, such as ``site-footer``."""
+def names_surroundings(names: str, in_main: bool) -> bool:
+    """Whether a class, id or role attribute names something around the main text, such as ``site-footer``.
+
+    A header counts only outside the main text (``in_main``) and unless it is an article's own.
+    """
     for name in names.split():
         parts = [part.lower() for part in _PART.findall(name)]
         layout = parts and (parts[0] in _LAYOUT or (parts[0] in ("content", "main") and parts[-1] in ("wrap", "wrapper", "layout")))
         if not layout and not AROUND_TEXT.isdisjoint(parts):
             return True
+        if "header" in parts and not in_main and _TITLES.isdisjoint(parts):
+            return True
     return False
 
 
@@ -104,7 +112,7 @@ class PageReader(HTMLParser):
         names = " ".join(filter(None, (named.get("class"), named.get("id"), named.get("role"))))
         scope = self.top.scope
         if tag in NEVER_TEXT or (tag == "header" and scope < 1) or (tag == "form" and scope == 2) or (
-                names and tag not in ("html", "body", "main", "form") and names_surroundings(names)):
+                names and tag not in ("html", "body", "main", "form") and names_surroundings(names, scope > 0)):
             self.left_out = tag
             self.inside.clear()
         elif tag in BLOCKS:
@@ -155,9 +163,9 @@ class PageReader(HTMLParser):
 
 
 def read_page(html: str) -> list[Block]:
-    """The blocks of a page that may be main text, in page order."""
+    """The blocks of a page that may be main text, in page order; a tag cut off at the end says nothing."""
     reader = PageReader()
-    reader.feed(html)
+    reader.feed(_UNFINISHED.sub("", html))
     reader.close()
     reader._end_block()
     scope = max((element.scope for element, _ in reader.found), default=0)
