@@ -31,7 +31,7 @@ from carril.operators.joins import bounded_broadcast, join_asof_tiered, lookup_w
 from carril.operators.maintenance import refresh_late_dimension
 from carril.operators.sets import changed_keys
 from carril.operators.windows import keep_earliest, keep_first_or_last, keep_latest
-from carril.plans.cleansing import result_code_types, vehicle_prices
+from carril.plans.cleansing import OPENING_PRODUCT_FROM, result_code_types, vehicle_prices
 from carril.plans.details import LEASE_TYPES, first_receipts, lease_months, openings
 from carril.plans.estimates import (
     estimate_scope_rows,
@@ -201,7 +201,10 @@ def build_estimates(spark: SparkSession, tables_dir: str,
 def build_inspections(spark: SparkSession, tables_dir: str,
                       since: dt.datetime | str = DEFAULT_WATERMARK) -> DataFrame:
     """Changed inspections: latest issue per document, with the assessor, operator, time and
-    product at opening taken from the audit trail."""
+    product at opening taken from the audit trail.
+
+    Openings weren't recorded with their product at first, so the product is NULL for inspections
+    issued before ``OPENING_PRODUCT_FROM``."""
     t = Tables(spark, tables_dir)
     scoped = inspection_scope_rows(t.operations, t.inspection_requests)
     scoped = restrict_to_keys(scoped, _changed_documents(t, _since(since)), "doc_id").where(
@@ -217,6 +220,8 @@ def build_inspections(spark: SparkSession, tables_dir: str,
         "doc_id", "handled_on", F.col("assessor"), F.col("operator").alias("assessor_operator"),
         F.col("generated_ts").alias("assessed_ts"))
     opened = openings(latest, t.inspection_requests, t.inspection_audit).select("doc_id", "opened_ts", "opened_by")
+    recorded = latest.where(F.col("issue_date") >= date_lit(OPENING_PRODUCT_FROM)).select("doc_id")
+    opening = opening.join(recorded, "doc_id", "left_semi")
     return (rows.join(opening.select("doc_id", "opening_product").distinct(), "doc_id", "left")
             .join(opened, "doc_id", "left")
             .join(request, "doc_id", "left").join(assessor, ["doc_id", "handled_on"], "left"))

@@ -211,14 +211,18 @@ def identity_sources(f: Feeds) -> DataFrame:
         (F.col("channel") == "W") & F.col("error_code").isin(*QUOTE_ERRORS_ALLOWED))
 
 
+def issue_nodes(f: Feeds) -> DataFrame:
+    """The earliest issue of every document, whatever its scope."""
+    # a row without a time never matches, so it mustn't stand for its document either
+    ops = keep_earliest(issue_operations(f.operations).where("issue_ts is not null"), "doc_id", ["issue_ts"])
+    return _document_nodes(ops, "R", f)
+
+
 def identity_edge_rows(f: Feeds, earliest_only: bool = False) -> DataFrame:
     """Web quotes to estimates of the same tax id, company and segment within the window;
     ``earliest_only`` keeps each quote's first-ranked estimate only."""
-    # a row without a time never matches, so it mustn't stand for its document either
-    ops = keep_earliest(issue_operations(f.operations).where("issue_ts is not null"), "doc_id", ["issue_ts"])
-    targets = _document_nodes(ops, "R", f)
     band = L.earliest_band_edges if earliest_only else L.band_edges
-    return band(identity_sources(f), targets, ["tax_id", "company", "segment"], L.RULE_IDENTITY)
+    return band(identity_sources(f), issue_nodes(f), ["tax_id", "company", "segment"], L.RULE_IDENTITY)
 
 
 def _identity_columns(e: DataFrame) -> DataFrame:
@@ -281,8 +285,26 @@ def identity_candidate_rows(f: Feeds, nodes: DataFrame | None = None,
     return band(sources, targets, ["tax_id", "company", "segment"], L.RULE_IDENTITY)
 
 
+def session_birth_months(f: Feeds) -> DataFrame:
+    """Birth months that the simulations of each web session declare."""
+    text = F.trim("birth_text")
+    stated = F.coalesce(F.try_to_date(text, "dd/MM/yyyy"), F.try_to_date(text, "yyyy-MM-dd"))
+    born = F.when(F.col("birth_text").isNull(), F.col("legacy_birth")).otherwise(stated)
+    return f.web_simulations.select("session_id", _birth_month(born).alias("birth_month")).where(
+        "session_id is not null and birth_month is not null").distinct()
+
+
 def edges_by_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fingerprint_edge_rows(Feeds(spark, tables_dir))
+    """Clean web quotes and later estimates that share vehicle, birth month, postcode, company and segment.
+
+    Estimates sold on the web follow within a week, others within 89 days. A quote has the birth
+    months declared in its web session; each pair is returned once.
+    """
+    f = Feeds(spark, tables_dir)
+    sessions = latest_quotes(f).select(F.col("quote_id").cast(L.ID_TYPE).alias("id"), "session_id")
+    born = sessions.join(session_birth_months(f), "session_id").select("id", "birth_month")
+    sources = identity_sources(f).drop("birth_month").join(born, "id").select(*NODE_COLUMNS)
+    return _identity_columns(L.band_edges(sources, issue_nodes(f), FINGERPRINT, L.RULE_FINGERPRINT)).distinct()
 
 
 def edges_by_shared_id(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,7 +62,7 @@ def overlapping_key_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("object_id").alias("table_id"), F.explode("key_columns").alias("k")).select(
         "table_id", code("k.key_name").alias("key_name"), F.col("k.position").alias("position"),
         code("k.column_name").alias("column_name"), F.coalesce("k.included", F.lit(False)).alias("included"))
-    columns = columns.where("not included and key_name is not null and position is not null").where(
+    columns = columns.where("not included and key_name is not null and column_name is not null and position is not null").where(
         ~F.col("key_name").rlike("^(PK|UQ|FK)")).distinct()
     columns = columns.withColumn("key_length", F.count("*").over(Window.partitionBy("table_id", "key_name")))
     other = columns.select("table_id", "position", "column_name", F.col("key_name").alias("other_key"),

@@ -16,8 +16,10 @@ from carril.operators.joins import (
     join_valid_at,
     lookup_most_specific,
 )
+from carril.operators.rules import apply_rules
 from carril.operators.sets import union_channels as stack_channels
 from carril.operators.sets import union_unmatched
+from carril.operators.windows import keep_latest
 from carril.sources.tables import Tables, read_table
 
 VEHICLE_KEY = ["make", "model", "submodel", "trim_level", "model_year"]
@@ -74,6 +76,44 @@ def product_most_specific(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resolve_product(sims, prods).select("sim_id", "load_ts", "product", "distributor")
 
 
+RULE_CONDITIONS = {"company": 1, "channel": 2, "business_id": 4}   # what each adds to a rule's priority
+
+
+def product_rules(estimates: DataFrame) -> DataFrame:
+    """Rules for the product of a quote, taken from what estimates were made for.
+
+    Each rule fixes some of company, channel and business to values that an estimate has, and leaves
+    the others open. Its product is the most frequent one among the estimates with those values.
+    """
+    names = list(RULE_CONDITIONS)
+    sets = [[c for k, c in enumerate(names) if chosen >> k & 1] for chosen in range(1 << len(names))]
+    cases = estimates.select("doc_id", code("product").alias("product"), "company",
+                             *[F.when(code(c) != "", code(c)).alias(c) for c in names[1:]])
+    # one entry for each set of conditions whose values the estimate has
+    entry = [F.when(F.forall(F.array(*[F.col(c).isNotNull() for c in fixed] or [F.lit(True)]), lambda known: known), F.struct(
+        *[(F.col(c) if c in fixed else F.lit(None).cast(cases.schema[c].dataType)).alias(c) for c in names],
+        F.lit(sum(RULE_CONDITIONS[c] for c in fixed)).alias("priority"))) for fixed in sets]
+    counted = (cases.select("doc_id", "product", F.explode(F.array_compact(F.array(*entry))).alias("rule"))
+               .groupBy("rule", "product").agg(F.count_distinct("doc_id").alias("n")))
+    return counted.groupBy("rule").agg(F.min_by("product", F.struct(-F.col("n"), "product")).alias("product")).select("rule.*", "product")
+
+
+def resolve_products(spark: SparkSession, tables_dir: str, rules: DataFrame | None = None) -> DataFrame:
+    """Product of each quote (its latest load) by the matching rule of highest priority, else ``ZZ``.
+
+    ``rules`` has company, channel, business_id, priority and product; a NULL condition is open.
+    Without it, the rules come from the estimates. Codes compare trimmed and ignoring case.
+    """
+    t = Tables(spark, tables_dir)
+    if rules is None:
+        rules = product_rules(t.operations.where(code("op_type") == "I"))
+    coded = {c: code(c) for c in ("channel", "business_id")}
+    latest = keep_latest(t.quote_requests.select("quote_id", "load_ts", *RULE_CONDITIONS), "quote_id", ["load_ts"])
+    found = apply_rules(latest.withColumns(coded), rules.withColumns({**coded, "product": code("product")}),
+                        list(RULE_CONDITIONS), ["product"])
+    return found.select("quote_id", F.coalesce("product", F.lit(UNKNOWN_PRODUCT)).alias("product"), F.col("priority").cast("int"))
+
+
 def segment_at_quote_date(spark: SparkSession, tables_dir: str,
                           default_label: str = "N/D") -> DataFrame:
     """Customer segment valid on each quote's own date, with a default label.
@@ -198,6 +238,30 @@ FROM quote_requests q LEFT JOIN customer_segments c
  AND CAST(q.generated_ts AS DATE) BETWEEN c.valid_from AND c.valid_to
 """
 
+# Tries every rule on every distinct combination of the quotes' values.
+RESOLVE_PRODUCTS_SQL = """
+WITH e AS (SELECT DISTINCT doc_id, upper(trim(product)) AS product, company,
+                  nullif(upper(trim(channel)), '') AS channel, nullif(upper(trim(business_id)), '') AS business_id
+           FROM operations WHERE upper(trim(op_type)) = 'I'),
+m AS (SELECT (k & 1) > 0 AS c, (k & 2) > 0 AS h, (k & 4) > 0 AS b, k AS priority FROM range(8) t(k)),
+n AS (SELECT priority, CASE WHEN c THEN company END AS company, CASE WHEN h THEN channel END AS channel,
+             CASE WHEN b THEN business_id END AS business_id, product, count(DISTINCT doc_id) AS docs
+      FROM e, m WHERE (NOT c OR company IS NOT NULL) AND (NOT h OR channel IS NOT NULL) AND (NOT b OR business_id IS NOT NULL)
+      GROUP BY ALL),
+r AS (SELECT * FROM n QUALIFY row_number() OVER (PARTITION BY priority, company, channel, business_id
+                                                 ORDER BY docs DESC, product) = 1),
+q AS (SELECT quote_id, company, upper(trim(channel)) AS channel, upper(trim(business_id)) AS business_id FROM quote_requests
+      QUALIFY row_number() OVER (PARTITION BY quote_id ORDER BY load_ts DESC NULLS LAST) = 1),
+d AS (SELECT DISTINCT company, channel, business_id FROM q),
+w AS (SELECT d.*, r.product, r.priority FROM d JOIN r
+        ON (r.company IS NULL OR r.company = d.company) AND (r.channel IS NULL OR r.channel = d.channel)
+       AND (r.business_id IS NULL OR r.business_id = d.business_id)
+      QUALIFY row_number() OVER (PARTITION BY d.company, d.channel, d.business_id ORDER BY r.priority DESC) = 1)
+SELECT q.quote_id, coalesce(w.product, 'ZZ') AS product, w.priority
+FROM q LEFT JOIN w ON q.company IS NOT DISTINCT FROM w.company AND q.channel IS NOT DISTINCT FROM w.channel
+                  AND q.business_id IS NOT DISTINCT FROM w.business_id
+"""
+
 ROWS_AT_MAX_LOAD_SQL = """
 SELECT q.quote_id, q.status, q.target_id, q.load_ts FROM quote_requests q
 WHERE q.load_ts = (SELECT max(r.load_ts) FROM quote_requests r WHERE r.quote_id = q.quote_id)
