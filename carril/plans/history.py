@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from carril.functions.codes import as_date, date_lit
 from carril.operators import history as H
 from carril.operators.quality import check_history as check_versions
+from carril.operators.joins import snapshot_at
 from carril.session import cut_lineage, new_run_dir
-from carril.sources.sinks import log_step_counts, write_table
+from carril.sources.parts import Part, commit_parts, new_part, newest_parts, read_parts
+from carril.sources.sinks import count_on_write, log_step_counts
 from carril.sources.tables import read_table
 
 # Columns compared between the open state and a snapshot (the cancellation cause is not).
@@ -208,25 +210,59 @@ def check_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 DAY_COLUMNS = ["policy_id", "valid_from", "valid_to", "status", "product", "postcode", "premium", "is_first"]
 
 
-def load_day(open_rows: DataFrame, movements: DataFrame, day: dt.date, out_dir: str) -> DataFrame:
-    """Load one day's snapshot onto the open versions, write the versions that it leaves and
-    log how many policies were new, changed and vanished."""
+STORED_SCHEMA = ("policy_id bigint, change string, valid_from date, valid_to date, is_first boolean, status string, "
+                 "product string, tax_id string, postcode string, birth_date date, plate string, model_id bigint, "
+                 "company int, business_id string, effective_from date, effective_to date, premium decimal(18,2)")
+OPEN = "open"   # tag of the part with the open versions; others carry the day on which theirs ended
+
+
+def read_history(spark: SparkSession, history_path: str, valid_on: dt.date | str | None = None) -> DataFrame:
+    """A stored policy history, or only the versions valid on one day.
+
+    Versions that ended before that day lie in parts that aren't read.
+    """
+    _, parts = newest_parts(spark, history_path)
+    if valid_on is None:
+        return read_parts(spark, history_path, parts, STORED_SCHEMA).drop("change")
+    day = as_date(valid_on)
+    parts = [part for part in parts if part.tag == OPEN or part.tag >= day.isoformat()]
+    return snapshot_at(read_parts(spark, history_path, parts, STORED_SCHEMA).drop("change"), day)
+
+
+def load_day(movements: DataFrame, day: dt.date, history_path: str, log_path: str) -> None:
+    """Load one day's snapshot onto a stored history and log how many policies were new, changed and vanished.
+
+    The load writes the open versions and those that it closed, counting while it writes. Versions
+    closed by earlier loads aren't touched. A load that changes nothing leaves the history as it was.
+    """
+    spark = movements.sparkSession
+    number, parts = newest_parts(spark, history_path)
+    open_rows = read_parts(spark, history_path, [part for part in parts if part.tag == OPEN], STORED_SCHEMA)
     snap = snapshot(movements, day).withColumn("booking", booking_date()).where(
         F.col("booking") <= date_lit(day)).dropDuplicates(["policy_id"])
-    loaded = write_table(H.load_snapshot(open_rows, snap, "policy_id", TRACKED, "booking", day),
-                         f"{out_dir}/loads/{day.isoformat()}")
-    counts = dict(loaded.where(F.col("valid_to") == H._d(H.OPEN_END)).groupBy("change").count().collect())
-    log_step_counts(movements.sparkSession, [("policy_history", f"{day} {change}", counts.get(change, 0))
-                                             for change in ("new", "changed", "vanished")], f"{out_dir}/log")
-    return loaded
+    is_open = F.col("valid_to") == H._d(H.OPEN_END)
+    loaded = H.load_snapshot(open_rows, snap, "policy_id", TRACKED, "booking", day).withColumn(
+        "part", F.when(is_open, F.lit(OPEN)).otherwise(F.lit("closed")))
+    changes = ("new", "changed", "vanished")
+    path, part = new_part(history_path, OPEN)
+    counts = count_on_write(loaded, path, {
+        **{change: F.count_if(is_open & (F.col("change") == change)) for change in changes},
+        "open": F.count_if(is_open), "closed": F.count_if(~is_open)}, partition_by=["part"])
+    if any(counts[change] for change in changes):
+        ended = (day - dt.timedelta(days=1)).isoformat()
+        kept = [old for old in parts if old.tag != OPEN]
+        added = [Part(f"{part.path}/part={name}", tag) for name, tag in (("open", OPEN), ("closed", ended)) if counts[name]]
+        commit_parts(spark, history_path, number + 1, kept + added)
+    log_step_counts(spark, [("policy_history", f"{day} {change}", counts[change]) for change in changes], log_path)
 
 
 def load_history_day(spark: SparkSession, tables_dir: str, day: dt.date | str = dt.date(2018, 12, 30),
                      history_path: str | None = None, out_dir: str | None = None) -> DataFrame:
     """The policy history after loading the full snapshot of ``day``.
 
-    The existing history is the table at ``history_path``; without one, the earlier snapshots
-    are loaded first, in date order. The whole history is written to ``out_dir/history``.
+    The snapshot is loaded onto the stored history at ``history_path``; without one, a history is
+    begun in ``out_dir/history`` with the earlier snapshots, in date order. Counts are logged in
+    ``out_dir/log``. Loading a day again changes nothing.
     """
     day = as_date(day)
     out_dir = out_dir or new_run_dir(spark, "policy_history")
@@ -234,14 +270,9 @@ def load_history_day(spark: SparkSession, tables_dir: str, day: dt.date | str =
     days = [d for d in snapshot_days(m) if d <= day]
     if day not in days:
         raise ValueError(f"no snapshot of {day}")
-    history = spark.read.parquet(history_path) if history_path else empty_history(spark)
-    is_open = F.col("valid_to") == H._d(H.OPEN_END)
-    columns = ["policy_id", "valid_from", "valid_to", "is_first", *TRACKED]
-    open_rows, closed = history.where(is_open), history.where(~is_open).select(columns)
     for d in [day] if history_path else days:
-        loaded = load_day(open_rows, m, d, out_dir)
-        open_rows, closed = loaded.where(is_open), closed.unionByName(loaded.where(~is_open).select(columns))
-    return write_table(closed.unionByName(open_rows.select(columns)), f"{out_dir}/history").select(DAY_COLUMNS)
+        load_day(m, d, history_path or f"{out_dir}/history", f"{out_dir}/log")
+    return read_history(spark, history_path or f"{out_dir}/history").select(DAY_COLUMNS)
 
 
 def tombstone_deleted_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
