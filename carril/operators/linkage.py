@@ -221,6 +221,11 @@ def _null_last_ts(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(NULL_ORDER_DATE.isoformat()).cast("timestamp_ntz"))
 
 
+def earliest_target(e: DataFrame) -> DataFrame:
+    """The link that each source keeps in the first pass of ``resolve_one_to_one``."""
+    return first_per_key(e, ["src_stage", "src_id"], [_null_last_ts("dst_ts"), F.col("dst_stage"), F.col("dst_id")])
+
+
 def resolve_one_to_one(e: DataFrame, src_keys: Sequence[str] = ("src_stage", "src_id"),
                        dst_keys: Sequence[str] = ("dst_stage", "dst_id")) -> DataFrame:
     """Two greedy passes: per source keep the edge with the smallest (target time, stage, id);

@@ -314,10 +314,8 @@ def edges_by_shared_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------------------ journeys
 
-def all_edges(f: Feeds, nodes: DataFrame, earliest_only: bool = False) -> DataFrame:
-    """Explicit, note, shared-id and inferred edges. With ``earliest_only`` each source
-    keeps only its first-ranked inferred edge per rule, which is all that one-to-one
-    resolution can keep (see ``earliest_band_edges``)."""
+def stated_edges(f: Feeds, nodes: DataFrame) -> DataFrame:
+    """Edges that the sources state: explicit links, notes and shared ids."""
     explicit = L.union_edges([explicit_edge_rows(f.quote_requests, f.policy_links),
                               note_edge_rows(f.inspection_requests)])
     # an estimate end that is really an inspection has to be relabelled before its scope is read
@@ -325,7 +323,14 @@ def all_edges(f: Feeds, nodes: DataFrame, earliest_only: bool = False) -> DataFr
     explicit = L.edges_within_scope(repaired, nodes)
     shared = L.edges_by_shared_id(nodes.where(F.col("stage") == "R"),
                                   nodes.where(F.col("stage") == "V"))
-    return L.union_edges([explicit, shared, identity_candidate_rows(f, nodes, earliest_only),
+    return L.union_edges([explicit, shared])
+
+
+def all_edges(f: Feeds, nodes: DataFrame, earliest_only: bool = False) -> DataFrame:
+    """Stated and inferred edges. With ``earliest_only`` each source keeps only its
+    first-ranked inferred edge per rule, which is all that one-to-one resolution can keep
+    (see ``earliest_band_edges``)."""
+    return L.union_edges([stated_edges(f, nodes), identity_candidate_rows(f, nodes, earliest_only),
                           fingerprint_edge_rows(f, nodes, earliest_only)])
 
 
