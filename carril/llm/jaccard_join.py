@@ -3,7 +3,8 @@
 Two documents link when the Jaccard similarity of their word shingle sets reaches a threshold.
 The join loses no link and never lists the pairs of a group of copies:
 
-1. Documents with equal sets are one *node*, represented by their smallest id.
+1. Documents with equal sets are one *node*, represented by their smallest id. Where ids repeat or
+   are missing, a key of the row's own stands for the id until the result is put together.
 2. A document with more shingles of its own than a linked one can have is done with. Shingles
    are counted over the whole corpus for that; what remains are mostly copies.
 3. A set is cut by hash range into slightly more blocks than a linked pair can have differing
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 
 from carril.llm.components import connected_components
 from carril.llm.exchange import exchange, gather, pack, slot_count
+from carril.llm.row_keys import with_row_keys
 from carril.llm.text import mix, runs, scan_words, shingle_sets, text_chunks
 from carril.session import cut_lineage
 
@@ -46,20 +48,33 @@ def near_copies(docs: DataFrame, shingle: int = 3, similarity: tuple[int, int] =
     ``component_id``, the smallest ``doc_id`` reachable by links, itself included.
 
     A text with fewer words than a shingle is one shingle. A NULL or blank text has no shingles
-    and links with nothing. Rows with a NULL ``doc_id`` are returned with a NULL component.
+    and links with nothing. Every row counts by its own text, also where rows share an id. Rows with
+    a NULL ``doc_id`` join groups too; a group of only such rows has a NULL component.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    sets = cut_lineage(docs.mapInArrow(partial(_set_sizes, shingle=shingle),
-                                       "doc_id long, n_shingles long, node long"), "shingle_sets")
-    nodes = (sets.where("n_shingles > 0 and doc_id is not null").groupBy("node")
+    found = _grouped(with_row_keys(docs.select("doc_id", "text"), "key", "shared"), shingle, similarity, family_shingles)
+    # groups whose smallest key isn't their smallest id: only those with keys in place of ids
+    renamed = cut_lineage(found.where("n_shingles > 0").groupBy("component").agg(F.min("id").alias("first_id"))
+                          .where("not first_id <=> component").withColumn("renamed", F.lit(True)), "renamed_groups")
+    return found.join(renamed, "component", "left").select(
+        F.col("id").alias("doc_id"), "n_shingles",
+        F.when(F.col("n_shingles") == 0, F.col("id")).when(F.col("renamed"), F.col("first_id")).otherwise(F.col("component")).alias("component_id"))
+
+
+def _grouped(docs: DataFrame, shingle: int, similarity: tuple[int, int], family_shingles: int) -> DataFrame:
+    """Per row its ``id``, ``key``, ``n_shingles`` and ``component``, the smallest key that links lead to."""
+    ids, docs = docs.select(F.col("key").alias("doc_id"), "text", F.col("doc_id").cast("long").alias("id")), docs.select(
+        F.col("key").alias("doc_id"), "text")
+    sets = cut_lineage(ids.mapInArrow(partial(_set_sizes, shingle=shingle),
+                                      "doc_id long, id long, n_shingles long, node long"), "shingle_sets")
+    nodes = (sets.where("n_shingles > 0").groupBy("node")
              .agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles")))
-    known, slots = docs.where("doc_id is not null"), slot_count(docs)
-    counts = exchange(known, partial(_send_shingles, shingle=shingle, slots=slots), "keys binary, docs binary",
+    slots = slot_count(docs)
+    counts = exchange(docs, partial(_send_shingles, shingle=shingle, slots=slots), "keys binary, docs binary",
                       partial(_match_shingles, slots=slots), "slot int, docs binary, counts binary")
     counts = counts.repartitionById(slots, F.col("slot")).mapInArrow(_sum_counts, "doc_id long, n_shared long")
     part, whole = similarity
     linkable = nodes.join(counts, "doc_id").where(F.col("n_shared") * whole >= F.col("n_shingles") * part)
-    docs = cut_lineage(known.join(linkable.select("doc_id").hint("merge"), "doc_id"), "linkable")
+    docs = cut_lineage(docs.join(linkable.select("doc_id").hint("merge"), "doc_id"), "linkable")
     shared = exchange(docs, partial(_send_blocks, shingle=shingle, similarity=similarity, slots=slots),
                       "keys binary, nodes binary", _match_blocks, "a long, b long")
     families = connected_components(shared)
@@ -69,9 +84,8 @@ def near_copies(docs: DataFrame, shingle: int = 3, similarity: tuple[int, int] =
     groups = connected_components(links).withColumnsRenamed({"node": "doc_id", "component": "component_id"})
     labels = (nodes.join(groups, "doc_id", "left")
               .select("node", F.coalesce("component_id", "doc_id").alias("component_id")))
-    return (sets.join(labels, "node", "left")
-            .select("doc_id", "n_shingles",
-                    F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
+    return sets.join(labels, "node", "left").select("id", F.col("doc_id").alias("key"), "n_shingles", F.when(
+        F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component"))
 
 
 def near_copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,10 +93,19 @@ def near_copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_copies(spark.read.parquet(f"{tables_dir}/documents.parquet"))
 
 
-def keep_first_copies(docs: DataFrame, shingle: int = 5, similarity: tuple[int, int] = (80, 100)) -> DataFrame:
-    """The documents without near copies of a document with a smaller id; all columns stay."""
-    copies = near_copies(docs, shingle, similarity).where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+def keep_first_copies(docs: DataFrame, shingle: int = 5, similarity: tuple[int, int] = (80, 100),
+                      family_shingles: int = FAMILY_SHINGLES) -> DataFrame:
+    """One document of each group of near copies, and all that have none; all columns stay.
+
+    The one with the smallest id stays. Where a group has rows without an id or with a repeated one,
+    one of these stays instead. Rows that repeat an id with its text count as one document.
+    """
+    keyed = with_row_keys(docs, "__key", "__shared")
+    rows = keyed.select("doc_id", "text", F.col("__key").alias("key"))
+    copies = _grouped(rows, shingle, similarity, family_shingles).where("component < key").select(F.col("key").alias("__key"))
+    kept = keyed.join(copies.distinct(), "__key", "left_anti")
+    once = kept.where("__shared").dropDuplicates(["__key"])
+    return kept.where("not __shared").unionByName(once).select(docs.columns)
 
 
 # --- shingle sets and blocks ---------------------------------------------------------------
@@ -99,7 +122,7 @@ def _set_sizes(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.R
         for rows, texts in text_chunks(batch):
             values, first = shingle_sets(scan_words(texts, fold_case=True), shingle)
             yield pa.RecordBatch.from_pydict({
-                "doc_id": rows.column(0), "n_shingles": np.diff(first), "node": _nodes(values, first).view(np.int64)})
+                "doc_id": rows.column(0), "id": rows.column(2), "n_shingles": np.diff(first), "node": _nodes(values, first).view(np.int64)})
 
 
 def _send_shingles(batches: Iterator[pa.RecordBatch], shingle: int, slots: int) -> Iterator[pa.RecordBatch]:
@@ -278,7 +301,7 @@ def _join_cells(batches: Iterator[pa.RecordBatch], shingle: int, similarity: tup
                 ids.append(chunk.column(1).to_numpy(zero_copy_only=False))
                 sets += [values[a:b].copy() for a, b in zip(first[:-1], first[1:], strict=True)]
         ids = np.concatenate(ids)
-        kept = np.append(True, ids[1:] != ids[:-1])  # a document may be there on both sides
+        kept = np.append(True, ids[1:] != ids[:-1])  # a document may be there on both sides, or be listed twice
         links = SignatureTree([s for s, k in zip(sets, kept, strict=True) if k], similarity).spanning_links()
         ids = ids[kept]
         yield pa.RecordBatch.from_pydict({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
