@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from carril.operators.intervals import versions_on_days
+
 # A side broadcast to every task must stay well below executor memory.
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -181,11 +183,20 @@ def join_valid_at(fact: DataFrame, versions: DataFrame, fact_key: Column, versio
                   hot: Sequence = ()) -> DataFrame:
     """Left interval join: each fact row with every version valid on its own date.
 
-    Overlapping versions multiply the fact row; no match leaves the version columns NULL.
-    Hot keys (``hot``) are salted so one key cannot hold a whole task.
+    Overlapping versions multiply the fact row; no match leaves the version columns NULL. For the
+    keys in ``hot`` the versions are looked up once per day, by day ranges, so that no fact is
+    compared with all versions of such a key.
     """
     residual = (date_col >= versions[from_col]) & (date_col <= versions[to_col])
-    return salted_left_join(fact, versions, fact_key, version_key, residual, hot)
+    if not hot:
+        return salted_left_join(fact, versions, fact_key, version_key, residual, hot)
+    is_hot = F.coalesce(fact_key.isin(*hot), F.lit(False))
+    others = salted_left_join(fact.where(~is_hot), versions, fact_key, version_key, residual, ())
+    asked = fact.where(is_hot).withColumns({"__hot_key": fact_key, "__hot_day": date_col})
+    days = asked.select(F.col("__hot_key").alias("__key"), F.col("__hot_day").alias("__day")).distinct()
+    valid = versions_on_days(days, versions.where(version_key.isin(*hot)), version_key, from_col, to_col)
+    same = (F.col("__hot_key") == F.col("__key")) & (F.col("__hot_day") == F.col("__day"))
+    return others.union(asked.join(valid, same, "left").drop("__hot_key", "__hot_day", "__key", "__day"))
 
 
 def join_time_band(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, str]],

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from carril.functions.codes import as_date, date_lit
 from carril.operators import history as H
+from carril.operators.checksums import diff_stored, write_with_checksums
 from carril.operators.quality import check_history as check_versions
 from carril.operators.joins import snapshot_at
 from carril.session import cut_lineage, new_run_dir
@@ -48,6 +49,23 @@ def diff_policy_snapshot_by_hash(spark: SparkSession, tables_dir: str,
                           "policy_id", list(TRACKED))
 
 
+def diff_policy_snapshot_by_ranges(spark: SparkSession, tables_dir: str,
+                                   prev_day: dt.date | str = dt.date(2018, 12, 28),
+                                   cur_day: dt.date | str = dt.date(2018, 12, 30), range_size: int = 10_000,
+                                   out_dir: str | None = None) -> DataFrame:
+    """The result of ``diff_policy_snapshot_by_hash``, from snapshots stored with checksums.
+
+    Both snapshots are stored by ranges of policy ids under ``out_dir``; only ranges whose checksums
+    differ are read again.
+    """
+    out_dir = out_dir or new_run_dir(spark, "stored_snapshots")
+    m = read_table(spark, tables_dir, "policy_movements")
+    paths = [f"{out_dir}/{name}" for name in ("previous", "current")]
+    for day, path in zip((prev_day, cur_day), paths, strict=True):
+        write_with_checksums(snapshot(m, as_date(day)), path, "policy_id", list(TRACKED), range_size)
+    return diff_stored(spark, *paths, "policy_id", list(TRACKED))
+
+
 DIFF_POLICY_SNAPSHOT_SQL = """
 WITH p AS (SELECT * FROM policy_movements WHERE snapshot_date = DATE '2018-12-28'),
 c AS (SELECT * FROM policy_movements WHERE snapshot_date = DATE '2018-12-30')
