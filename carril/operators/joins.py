@@ -193,10 +193,10 @@ def join_valid_at(fact: DataFrame, versions: DataFrame, fact_key: Column, versio
     is_hot = F.coalesce(fact_key.isin(*hot), F.lit(False))
     others = salted_left_join(fact.where(~is_hot), versions, fact_key, version_key, residual, ())
     asked = fact.where(is_hot).withColumns({"__hot_key": fact_key, "__hot_day": date_col})
-    days = asked.select(F.col("__hot_key").alias("__key"), F.col("__hot_day").alias("__day")).distinct()
+    days = asked.select(F.col("__hot_key").alias("__valid_key"), F.col("__hot_day").alias("__valid_day")).distinct()
     valid = versions_on_days(days, versions.where(version_key.isin(*hot)), version_key, from_col, to_col)
-    same = (F.col("__hot_key") == F.col("__key")) & (F.col("__hot_day") == F.col("__day"))
-    return others.union(asked.join(valid, same, "left").drop("__hot_key", "__hot_day", "__key", "__day"))
+    same = (F.col("__hot_key") == F.col("__valid_key")) & (F.col("__hot_day") == F.col("__valid_day"))
+    return others.union(asked.join(valid, same, "left").drop("__hot_key", "__hot_day", "__valid_key", "__valid_day"))
 
 
 def join_time_band(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, str]],

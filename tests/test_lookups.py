@@ -62,14 +62,14 @@ def test_hot_keys_meet_only_valid_versions(spark):
     versions = [(draw.choice("ab"), day(0, 300), None if draw.random() < 0.1 else day(0, 900), k) for k in range(80)]
     versions.append(("a", dt.date(1, 1, 1), dt.date(9999, 12, 31), 99))
     facts = [(k, draw.choice(["a", "b", "c", None]), None if draw.random() < 0.1 else day(-5, 950)) for k in range(150)]
-    fact = spark.createDataFrame(facts, "k int, tax string, d date")
+    fact = spark.createDataFrame(facts, "k int, tax string, __day date")  # a name that other jobs use
     version = spark.createDataFrame(versions, "holder string, valid_from date, valid_to date, v int")
     expected = []
     for k, tax, d in facts:
         fitting = [v for holder, a, b, v in versions if holder == tax and d and b and a <= d <= b]
         expected += [(k, v) for v in fitting or [None]]
     for hot in ((), ("a",), ("a", "b", "c")):
-        found = join_valid_at(fact, version, fact["tax"], version["holder"], fact["d"], hot=hot)
+        found = join_valid_at(fact, version, fact["tax"], version["holder"], fact["__day"], hot=hot)
         assert sorted(map(str, ((r.k, r.v) for r in found.collect()))) == sorted(map(str, expected)), hot
 
 
