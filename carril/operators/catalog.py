@@ -1,110 +1,15 @@
-"""Queries over catalog and lineage metadata that the user supplies as tables.
-
-They schedule nothing: they answer which tables a subject area loads, which staging
-files feed which entities, what a set of objects reads or writes (one hop or many), and
-which key lists on a table overlap.
-"""
+"""Search through lineage metadata that the user supplies as a table."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from carril.session import cut_lineage
 
 
-def _upper_trim(c: str) -> Column:
-    return F.upper(F.trim(F.col(c)))
-
-
-def catalog_by_area(areas: DataFrame, tables: DataFrame,
-                    selectors: Sequence[tuple[str, str, str]],
-                    join_cols: Sequence[tuple[str, str]] = (("database", "database"),
-                                                            ("schema_name", "schema_name"),
-                                                            ("table_name", "table_name")),
-                    active_col: str = "in_use") -> DataFrame:
-    """Active catalog entries chosen by subject area or by table name, ignoring case.
-
-    ``areas`` lists (database, schema, table, sub-area, entity, in use); ``tables`` describes
-    the loaded tables. ``selectors`` are ``(database, column, value)`` triples, where the
-    column is ``subarea`` or ``table_name``; an entry is kept when any selector matches. The
-    result is distinct and sorted by database, sub-area and entity, ignoring case.
-    """
-    cond = None
-    for database, column, value in selectors:
-        c = (_upper_trim("database") == database.upper()) & (_upper_trim(column) == value.upper())
-        cond = c if cond is None else cond | c
-    chosen = areas.where((_upper_trim(active_col) == "S") & cond)
-    t_cols = [c for c in tables.columns if c not in {tc for _, tc in join_cols}]
-    t = tables.select(*[_upper_trim(tc).alias(f"__j{i}") for i, (_, tc) in enumerate(join_cols)],
-                      *t_cols)
-    on = [_upper_trim(ac) == F.col(f"__j{i}") for i, (ac, _) in enumerate(join_cols)]
-    out = chosen.join(t, on, "inner").drop(*[f"__j{i}" for i in range(len(join_cols))])
-    return out.distinct().orderBy(_upper_trim("database"), _upper_trim("subarea"),
-                                  _upper_trim("entity"))
-
-
-def source_file_usage(entities: DataFrame, staging: DataFrame, order_col: str = "load_order"
-                      ) -> DataFrame:
-    """Which staging files each entity needs, and which entity uses each file last.
-
-    ``entities`` has (entity, staging_tables, load_order) where ``staging_tables`` is a
-    comma-separated list; ``staging`` has (staging_table, file_prefix), a prefix possibly
-    followed by a ``(...)`` pattern that is cut off. Each output row is one (entity, staging
-    table, file prefix) with the table's first use and whether this entity is the file's
-    last consumer (the one allowed to move the file away).
-    """
-    e = entities.select("entity", order_col, F.explode_outer(F.split("staging_tables", ",")).alias("t"))
-    e = e.select("entity", order_col, F.trim("t").alias("staging_table")).where(
-        F.col("staging_table").isNotNull() & (F.col("staging_table") != ""))
-    s = staging.select("staging_table", F.trim(F.substring_index("file_prefix", "(", 1)).alias("file_prefix"))
-    j = e.join(s, "staging_table", "inner")
-    per_table = Window.partitionBy("staging_table")
-    per_file = Window.partitionBy("file_prefix")
-    use = F.struct(F.col(order_col), F.col("entity"))
-    return j.select(
-        "entity", "staging_table", "file_prefix", order_col,
-        F.min(order_col).over(per_table).alias("first_use"),
-        (use == F.max(use).over(per_file)).alias("last_consumer"))
-
-
-def lineage_neighbors(objects: DataFrame, relations: DataFrame, seeds: DataFrame,
-                      relation_type: str = "data_flow", excluded_types: Sequence[int] = (),
-                      scratch_prefix: str | None = None) -> DataFrame:
-    """Data-flow edges whose related object is a seed.
-
-    ``objects`` has (object_id, path, type_id, type_name); ``relations`` has (object_id,
-    related_id, relation_type); ``seeds`` has (object_id). Self-loops, objects of
-    ``excluded_types`` (such as scheduler chains) and paths starting with ``scratch_prefix``
-    are left out. The dependent object is the edge's other end; its role is ``W`` when the
-    seed is the edge's first object, else ``R``.
-    """
-    a = objects.select(*[F.col(c).alias(f"a_{c}") for c in objects.columns])
-    b = objects.select(*[F.col(c).alias(f"b_{c}") for c in objects.columns])
-    r = relations.where(F.col("relation_type") == relation_type)
-    s = seeds.select(F.col("object_id").alias("seed_id")).distinct()
-    j = (r.join(s, r["related_id"] == s["seed_id"], "inner")
-         .join(a, r["object_id"] == a["a_object_id"], "inner")
-         .join(b, r["related_id"] == b["b_object_id"], "inner")
-         .where(F.col("a_object_id") != F.col("b_object_id")))
-    if excluded_types:
-        j = j.where(~F.col("a_type_id").isin(*excluded_types) & ~F.col("b_type_id").isin(*excluded_types))
-    if scratch_prefix:
-        j = j.where(~F.col("a_path").startswith(scratch_prefix) & ~F.col("b_path").startswith(scratch_prefix))
-    seed_is_a = F.col("seed_id") == F.col("a_object_id")
-    return j.select(
-        F.col("seed_id"),
-        F.when(seed_is_a, F.col("b_object_id")).otherwise(F.col("a_object_id")).alias("dependent_id"),
-        F.when(seed_is_a, F.col("b_path")).otherwise(F.col("a_path")).alias("dependent_path"),
-        F.when(seed_is_a, F.col("b_type_name")).otherwise(F.col("a_type_name")).alias("dependent_type"),
-        F.when(seed_is_a, F.lit("W")).otherwise(F.lit("R")).alias("role"),
-    ).orderBy("seed_id", "dependent_id")
-
-
 def lineage_closure(relations: DataFrame, seeds: DataFrame, max_depth: int | None = None,
                     relation_type: str = "data_flow") -> DataFrame:
     """Every object reachable from the seeds against the data flow (what they read from,
@@ -132,27 +37,3 @@ def lineage_closure(relations: DataFrame, seeds: DataFrame, max_depth: int | Non
         visited = cut_lineage(visited.unionByName(step), "lineage_visited")
         frontier = step
     return visited.where(F.col("depth") > 0)
-
-
-def overlapping_key_lists(key_columns: DataFrame, excluded_prefixes: Sequence[str] = ("PK", "UQ", "FK")
-                          ) -> DataFrame:
-    """Pairs of key lists on one table sharing a column at the same position.
-
-    ``key_columns`` has (table_name, key_name, column_name, position, is_included). Included
-    columns and keys named with an excluded prefix are skipped. A pair is reported once per
-    shared position, when the first list is no longer than the second.
-    """
-    k = key_columns.where(~F.col("is_included") & ~F.upper(F.substring("key_name", 1, 2)).isin(
-        *[p.upper() for p in excluded_prefixes]))
-    k = k.withColumn("columns", F.count(F.lit(1)).over(Window.partitionBy("table_name", "key_name")))
-    a = k.select(*[F.col(c).alias(f"a_{c}") for c in k.columns])
-    b = k.select(*[F.col(c).alias(f"b_{c}") for c in k.columns])
-    j = a.join(b, (F.col("a_table_name") == F.col("b_table_name"))
-               & (F.col("a_position") == F.col("b_position"))
-               & (F.col("a_column_name") == F.col("b_column_name")), "inner")
-    return j.where((F.col("a_key_name") != F.col("b_key_name"))
-                   & (F.col("a_columns") <= F.col("b_columns"))).select(
-        F.col("a_table_name").alias("table_name"), F.col("a_key_name").alias("key_name"),
-        F.col("b_key_name").alias("other_key_name"), F.col("a_position").alias("position"),
-        F.col("a_column_name").alias("column_name"), F.col("a_columns").alias("columns"),
-        F.col("b_columns").alias("other_columns"))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from carril.functions.codes import code
 from carril.operators.catalog import lineage_closure as closure
+from carril.operators.graphs import cycle_groups, order_nodes
+from carril.session import cut_lineage
 from carril.sources.tables import read_table
 
 SCRATCH = "PROD//SRV1//TMP//"
@@ -52,6 +54,25 @@ def lineage_closure(spark: SparkSession, tables_dir: str, seeds: Sequence[str] =
     return found.join(objects, "object_id").select("object_id", "path", "object_type", "depth")
 
 
+def refresh_waves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order in which to refresh all objects: each after everything that it reads from.
+
+    Objects that read each other, directly or not, are one group and have the same wave; its id is
+    the smallest of theirs. Wave 1 reads from no other group. An object without flows is in wave 1.
+    """
+    objects, flows = _flows(spark, tables_dir)
+    flows = cut_lineage(flows.select(F.col("object_id").alias("source"), F.col("related_id").alias("target")), "flows")
+    cycles = cycle_groups(flows)
+    grouped = cut_lineage(objects.join(cycles, objects["object_id"] == cycles["node"], "left").select(
+        "object_id", F.coalesce("group", "object_id").alias("group_id")), "refresh_groups")
+    for end in ("source", "target"):
+        flows = flows.join(grouped.withColumnRenamed("object_id", end), end).drop(end).withColumnRenamed("group_id", end)
+    waves = order_nodes(flows.where("source <> target").distinct()).withColumnRenamed("node", "group_id")
+    sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return grouped.join(sizes, "group_id").join(waves, "group_id", "left").select(
+        "object_id", "group_id", "group_size", F.coalesce("wave", F.lit(1)).cast("int").alias("wave"))
+
+
 def overlapping_key_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of index keys of one table with the same column at the same position.
 
@@ -105,3 +126,23 @@ def source_file_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     last = used.groupBy("file_prefix").agg(F.max_by("staging_table", F.struct("first_use", "staging_table")).alias("last_consumer"))
     return (listed.select("entity", "staging_table").distinct().join(used, "staging_table").join(last, "file_prefix")
             .select("entity", "staging_table", "file_prefix", "first_use", "last_consumer"))
+
+
+# Reference SQL (DuckDB dialect): lists all pairs of objects of which one reads from the other.
+
+REFRESH_WAVES_SQL = """
+WITH RECURSIVE o AS (SELECT object_id FROM lineage_objects
+                     WHERE upper(trim(object_type)) <> 'CHAIN' AND NOT starts_with(upper(trim(path)), 'PROD//SRV1//TMP//')),
+f AS (SELECT DISTINCT r.object_id AS source, r.related_id AS target FROM lineage_relations r
+      JOIN o a ON a.object_id = r.object_id JOIN o b ON b.object_id = r.related_id
+      WHERE upper(trim(r.relation_type)) = 'DATA FLOW' AND r.object_id <> r.related_id),
+reach AS (SELECT source, target FROM f UNION SELECT r.source, f.target FROM reach r JOIN f ON f.source = r.target),
+g AS (SELECT o.object_id, least(o.object_id, min(x.target)) AS group_id
+      FROM o LEFT JOIN (SELECT x.* FROM reach x JOIN reach y ON x.source = y.target AND x.target = y.source) x
+        ON x.source = o.object_id GROUP BY o.object_id),
+e AS (SELECT DISTINCT a.group_id AS source, b.group_id AS target FROM f JOIN g a ON a.object_id = f.source
+      JOIN g b ON b.object_id = f.target WHERE a.group_id <> b.group_id),
+w AS (SELECT DISTINCT group_id, 1 AS wave FROM g UNION SELECT e.target, w.wave + 1 FROM w JOIN e ON e.source = w.group_id)
+SELECT g.object_id, g.group_id, count(*) OVER (PARTITION BY g.group_id) AS group_size, m.wave
+FROM g JOIN (SELECT group_id, max(wave) AS wave FROM w GROUP BY group_id) m ON m.group_id = g.group_id
+"""
