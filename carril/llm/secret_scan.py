@@ -11,6 +11,8 @@ Everything is built from SQL functions. Spans are in characters, with the end ex
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,21 +38,67 @@ ENCODINGS = (
 )
 # Chance that two letters of ordinary writing are equal; for random letters of one case it is 0.038.
 _TEXT_COINCIDENCE = 0.066
-_SPANS = "array<struct<start:int,end:int,text:string>>"
+_SPAN = "struct<start:int,end:int,text:string>"
+_LIST = 64  # matches gathered in one list
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(rows: Column, state: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
+    """One value for each row: ``step`` makes it, and the next state, from the row and the state so far.
+
+    Values are gathered in short lists first. With a single one, which every step copies, the time for
+    a text would grow with the square of its matches.
+    """
+    def one(so_far: Column, row: Column) -> Column:
+        after, value = step(so_far["state"], row)
+        return F.struct(after.alias("state"), F.concat(so_far["values"], F.array(value)).cast(f"array<{kind}>").alias("values"))
+
+    def several(rows: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(rows), F.lit(1)), F.lit(_LIST))
+        start = F.struct(state.alias("state"), F.array().cast(f"array<array<{kind}>>").alias("values"))
+        return F.flatten(F.aggregate(firsts, start, lambda so_far, first: _bound(
+            F.aggregate(F.slice(rows, first, _LIST), F.struct(so_far["state"].alias("state"), F.array().cast(f"array<{kind}>").alias("values")), one),
+            lambda part: F.struct(part["state"].alias("state"), F.concat(so_far["values"], F.array(part["values"])).alias("values"))))["values"])
+
+    return _bound(rows, several)
 
 
 def _matches(text: Column, pattern: str) -> Column:
     """Leftmost matches that don't overlap, with their places."""
     rows = F.arrays_zip(F.split(text, pattern, -1).alias("before"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("text"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
 
-    def step(so_far: Column, row: Column) -> Column:
-        begin = so_far["at"] + F.length(row["before"])
+    def step(at: Column, row: Column) -> tuple[Column, Column]:
+        begin = at + F.length(row["before"])
         end = begin + F.coalesce(F.length(row["text"]), F.lit(0))
-        span = F.struct(begin.alias("start"), end.alias("end"), row["text"].alias("text"))
-        return F.struct(end.alias("at"), F.concat(so_far["spans"], F.array(span)).cast(_SPANS).alias("spans"))
+        return end, F.struct(begin.alias("start"), end.alias("end"), row["text"].alias("text"))
 
-    return F.filter(F.aggregate(rows, start, step, lambda so_far: so_far["spans"]), lambda span: span["text"].isNotNull())
+    return F.filter(_running(rows, F.lit(0), step, _SPAN), lambda span: span["text"].isNotNull())
+
+
+def _apart(tokens: Column, base: Column) -> Column:
+    """Places of the ``tokens`` that no span of ``base`` overlaps."""
+    def places(spans: Column, is_token: bool) -> Column:
+        return F.transform(spans, lambda span: F.struct(span["start"].alias("start"), span["end"].alias("end"), F.lit(is_token).alias("free")))
+
+    def after(reached: Column, row: Column) -> tuple[Column, Column]:
+        free = row["free"] & (reached <= row["start"])
+        return F.when(row["free"], reached).otherwise(F.greatest(reached, row["end"])), _place(row, free, row["free"])
+
+    def before(next_start: Column, row: Column) -> tuple[Column, Column]:
+        free = row["free"] & (next_start >= row["end"])
+        return F.when(row["token"], next_start).otherwise(F.least(next_start, row["start"])), _place(row, free, row["token"])
+
+    def _place(row: Column, free: Column, token: Column) -> Column:
+        return F.struct(row["start"].alias("start"), row["end"].alias("end"), free.alias("free"), token.alias("token"))
+
+    kind = "struct<start:int,end:int,free:boolean,token:boolean>"
+    ordered = F.array_sort(F.concat(places(base, False), places(tokens, True)))
+    passed = _running(F.reverse(_running(ordered, F.lit(0), after, kind)), F.lit((1 << 31) - 1), before, kind)
+    return F.when(F.size(tokens) > 0, F.filter(passed, lambda row: row["free"])).otherwise(F.array().cast(f"array<{kind}>"))
 
 
 def _tail(z: Column) -> Column:
@@ -138,7 +186,7 @@ def _scan(docs: DataFrame, carried: str, false_discoveries: float = 0.01, least_
     chosen = F.filter(F.coalesce("tokens", F.array().cast(scanned.schema["tokens"].dataType)), lambda token: (
         (token["chance"]["random"] >= least_random) & (_evidence(token["chance"]["text"]) >= F.coalesce(
             F.get(F.lit(limits), _length_class(token["end"] - token["start"])), F.lit(1 << 30)))))
-    free = F.filter(chosen, lambda token: ~F.exists("base", lambda span: (span["start"] < token["end"]) & (token["start"] < span["end"])))
+    free = _bound(chosen, lambda tokens: _apart(tokens, F.col("base")))
     return scanned.select(carried, "base", F.array_sort(F.concat("base", _as_kind(free, len(KINDS), "random"))).alias("spans"))
 
 
@@ -197,12 +245,16 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     Every row keeps its own spans, also where ``doc_id`` is NULL or repeated.
     """
     found = _scan(docs.select(F.struct("*").alias("doc"), "text"), "doc").select("doc.*", F.col("spans").alias("_spans"))
-    text = F.col("text")
-    # copy what lies between spans; a span that begins inside the one before adds no mark
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    clean = F.aggregate("_spans", start, lambda so_far, span: F.struct(
-        F.greatest(so_far["at"], span["end"]).alias("at"),
-        F.when(span["start"] >= so_far["at"], F.concat(so_far["text"], F.substring(text, so_far["at"] + 1, span["start"] - so_far["at"]), F.lit(mark)))
-        .otherwise(so_far["text"]).alias("text")),
-        lambda so_far: F.concat(so_far["text"], F.substring(text, so_far["at"] + 1, F.length(text))))
-    return found.withColumn("text", F.when(F.size("_spans") > 0, clean).otherwise(text)).select(docs.columns)
+    text, width = F.col("text"), 4  # bytes of a character in UTF-32, where any place is found at once
+
+    def clean(raw: Column) -> Column:
+        def cut(begin: Column, end: Column) -> Column:
+            return F.decode(F.substring(raw, width * begin + 1, width * (end - begin)), "UTF-32")
+
+        # copy what lies between spans; a span that begins inside the one before adds no mark
+        pieces = _running(F.col("_spans"), F.lit(0), lambda at, span: (
+            F.greatest(at, span["end"]),
+            F.when(span["start"] >= at, F.concat(cut(at, span["start"]), F.lit(mark))).otherwise("")), "string")
+        return F.concat(F.array_join(pieces, ""), cut(F.array_max("_spans.end"), F.length(text)))
+
+    return found.withColumn("text", F.when(F.size("_spans") > 0, _bound(F.encode(text, "UTF-32"), clean)).otherwise(text)).select(docs.columns)

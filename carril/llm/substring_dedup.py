@@ -35,7 +35,8 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Windows are judged on the
     input, not on what is left. Returns one row per input row: ``doc_id``, ``n_words``,
     ``n_removed`` and ``text``, the kept words joined by one blank. A NULL text has no words;
-    texts shorter than a window, and rows with a NULL ``doc_id``, lose nothing.
+    texts shorter than a window, and rows with a NULL ``doc_id``, lose nothing. Rows that share a
+    ``doc_id`` take nothing from each other, whether their texts are equal or not.
     """
     docs = docs.select("doc_id", "text")
     if dict(docs.dtypes)["doc_id"] != "bigint":
@@ -46,10 +47,10 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
                       partial(_match_blocks, slots=slots), "slot int, docs binary, found binary")
     near = known.join(by_document(shared, np.uint32).hint("merge"), "doc_id")
     repeated = exchange(near, partial(_send_windows, window=window, block=block, slots=slots),
-                        "keys binary, docs binary, places binary",
+                        "keys binary, docs binary",
                         partial(_match_windows, slots=slots), "slot int, docs binary, found binary")
     # both joins read the same shuffled texts; rows without an id are kept out of them
-    found = known.join(by_document(repeated, np.int32).hint("merge"), "doc_id", "left")
+    found = known.join(by_document(repeated, np.uint64).hint("merge"), "doc_id", "left")
     unknown = docs.where("doc_id is null").withColumn("found", F.lit(None).cast("binary"))
     return found.union(unknown).mapInArrow(
         partial(_cut_windows, window=window), "doc_id long, n_words long, n_removed long, text string")
@@ -117,7 +118,7 @@ def _match_blocks(batches: Iterator[pa.RecordBatch], slots: int) -> Iterator[pa.
 def _send_windows(batches: Iterator[pa.RecordBatch], window: int, block: int, slots: int) -> Iterator[pa.RecordBatch]:
     """The full windows around each hit, equal ones of a text once."""
     for batch in batches:
-        hashes, docs, places = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int32)]
+        hashes, docs = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
         for rows, texts in text_chunks(batch):
             words = scan_words(texts)
             found, at, owner = _block_codes(words, block)
@@ -130,39 +131,36 @@ def _send_windows(batches: Iterator[pa.RecordBatch], window: int, block: int, sl
             near = np.flatnonzero(sums[at + window - block + 1] > sums[at])
             owner = np.searchsorted(words.first, at[near], "right") - 1
             once = np.sort(np.unique(_own_keys(full[near], owner), return_index=True)[1])
-            near, owner = near[once], owner[once]
-            hashes.append(full[near])
-            docs.append(rows.column(0).to_numpy(zero_copy_only=False)[owner])
-            places.append((at[near] - words.first[owner]).astype(np.int32))
+            hashes.append(full[near[once]])
+            docs.append(rows.column(0).to_numpy(zero_copy_only=False)[owner[once]])
         keys = np.concatenate(hashes)
-        yield pack(keys, slots, keys=keys, docs=np.concatenate(docs), places=np.concatenate(places))
+        yield pack(keys, slots, keys=keys, docs=np.concatenate(docs))
 
 
 def _match_windows(batches: Iterator[pa.RecordBatch], slots: int) -> Iterator[pa.RecordBatch]:
-    """One place of each window that a document with a smaller id has too."""
-    got = gather(batches, keys=np.uint64, docs=np.int64, places=np.int32)
+    """The windows of each document that one with a smaller id has too."""
+    got = gather(batches, keys=np.uint64, docs=np.int64)
     order = np.argsort(got["keys"])
     keys, docs = got["keys"][order], got["docs"][order]
     begins = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
     if not len(begins):
         return
     later = docs > np.repeat(np.minimum.reduceat(docs, begins), np.diff(np.append(begins, len(keys))))
-    yield pack(mix(docs[later].view(np.uint64)), slots, docs=docs[later], found=got["places"][order][later])
+    yield pack(mix(docs[later].view(np.uint64)), slots, docs=docs[later], found=keys[later])
 
 
-def _all_places(words: Words, places: np.ndarray, counts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Every place of the windows that stand at the given ones, text by text, and how many each text has."""
+def _all_places(words: Words, found: np.ndarray, counts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every place of the windows found for each text, text by text, and how many each text has."""
     hashes, at = ngrams(words, window)
     owner = np.repeat(np.arange(len(counts)), np.maximum(words.counts - window + 1, 0))
-    keys = _own_keys(hashes, owner)
-    same = np.isin(keys, keys[np.repeat(np.searchsorted(at, words.first[:-1]), counts) + places])
+    same = np.isin(_own_keys(hashes, owner), _own_keys(found, np.repeat(np.arange(len(counts)), counts)))
     return (at - words.first[owner])[same], np.bincount(owner[same], minlength=len(counts))
 
 
 def _cut_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, texts in text_chunks(batch):
-            places, counts = unpack(rows.column(2), np.int32)
+            places, counts = unpack(rows.column(2), np.uint64)
             if len(places):
                 places, counts = _all_places(scan_words(texts), places, counts, window)
             ends = np.cumsum(counts)
