@@ -16,7 +16,6 @@ from carril.functions.codes import (
     CLOSING_AGGREGATOR,
     DEFAULT_WATERMARK,
     MIN_DOCUMENT_ID,
-    UNKNOWN_PRODUCT,
     WEB_ID_OFFSET,
     as_datetime,
     clean_tax_id,
@@ -32,13 +31,13 @@ from carril.operators.maintenance import refresh_late_dimension
 from carril.operators.sets import changed_keys
 from carril.operators.windows import keep_earliest, keep_first_or_last, keep_latest
 from carril.plans.cleansing import OPENING_PRODUCT_FROM, result_code_types, vehicle_prices
-from carril.plans.details import LEASE_TYPES, first_receipts, lease_months, openings
+from carril.plans.details import LEASE_TYPES, first_receipts, lease_months, openings, prior_insurance, with_simulation
 from carril.plans.estimates import (
     estimate_scope_rows,
     inspection_scope_rows,
     qualifying_audit,
 )
-from carril.plans.quotes import VEHICLE_KEY, link_simulations, offline_scope_rows, resolve_product
+from carril.plans.quotes import VEHICLE_KEY, link_simulations, linked_simulations, offline_scope_rows, resolve_product
 from carril.sources.tables import Tables
 
 FIRST_DOCUMENT_YEAR = 2007
@@ -71,11 +70,10 @@ NO_BUSINESS = "0"
 
 def web_quotes(t: Tables, since: dt.datetime, as_of: dt.date) -> DataFrame:
     sims_all = t.web_simulations
-    # simulations that changed, or that a changed request links to; only these are linked in full
+    # simulations that changed, or that a changed request may be linked to; only these are linked
     changed_requests = t.quote_requests.where(F.col("load_ts") > ts_lit(since))
-    touched = link_simulations(sims_all, changed_requests).where(F.col("linked_quote_id").isNotNull())
     keys = changed_keys([(sims_all, F.col("sim_id"))], "load_ts", since).select(F.col("key").alias("sim_id"))
-    keys = keys.unionByName(touched.select("sim_id")).distinct()
+    keys = keys.union(linked_simulations(sims_all, changed_requests)).distinct()
     sims = keep_latest(restrict_to_keys(sims_all, keys, "sim_id"), "sim_id", ["load_ts"])
     links = link_simulations(sims, t.quote_requests)
     sims = C.split_fixed_width_key(sims, "vehicle_code")
@@ -88,10 +86,6 @@ def web_quotes(t: Tables, since: dt.datetime, as_of: dt.date) -> DataFrame:
     res = C.classify_result_code("error_code", "premium", F.col("code_type"))
     sims = sims.join(links.select("sim_id", "request_id"), "sim_id", "left")
     aggregator = F.when(F.trim("aggregator") != "", F.col("aggregator"))
-    # whoever names an insurer or insured years has no claims unless stated
-    declared = (F.coalesce("prior_insurer", F.lit(0)) != 0) | (F.coalesce("prior_years", F.lit(0)) != 0)
-    prior = [F.when(declared, F.coalesce(name, F.lit(0))).otherwise(F.col(name)).alias(name)
-             for name in ("prior_insurer", "prior_years", "prior_claims")]
     out = sims.select(
         (F.col("sim_id").cast("decimal(20,0)") + F.lit(WEB_ID_OFFSET)).cast("decimal(20,0)").alias("quote_key"),
         C.parse_event_timestamp("issued_text").alias("issued_at"),
@@ -106,34 +100,35 @@ def web_quotes(t: Tables, since: dt.datetime, as_of: dt.date) -> DataFrame:
         "premium", res["error_code"].alias("error_code"), res["warning_code"].alias("warning_code"),
         F.coalesce("request_id", F.lit(0)).cast("bigint").alias("request_id"),
         F.lit(None).cast("string").alias("status"), F.lit(NO_BUSINESS).alias("business_id"),
-        F.lit(None).cast("int").alias("segment"), *prior, "company", "load_ts")
+        F.lit(None).cast("int").alias("segment"), *prior_insurance(), "company", "load_ts")
     return out
 
 
 def offline_quotes(t: Tables, since: dt.datetime) -> DataFrame:
+    """Changed offline quotes. Prior insurance and product come from the simulation of the quote's web session."""
     q = t.quote_requests
-    keys = changed_keys([(q, F.col("quote_id"))], "load_ts", since).select(F.col("key").alias("quote_id"))
+    simulated = t.web_simulations.select("session_id", "load_ts").join(q.select("session_id", "quote_id"), "session_id")
+    keys = changed_keys([(q, F.col("quote_id")), (simulated, F.col("quote_id"))], "load_ts", since).select(F.col("key").alias("quote_id"))
     q = keep_latest(restrict_to_keys(q, keys, "quote_id"), "quote_id", ["load_ts"])
     q = offline_scope_rows(q)
     models = t.vehicle_models.select(*VEHICLE_KEY, "model_id", "vehicle_type")
     q = lookup_with_default(q, keep_earliest(models, VEHICLE_KEY, ["model_id"]), VEHICLE_KEY)
     firms = _business(t).select("business_id", "segment", "business_channel", F.lit(True).alias("known"))
-    q = lookup_with_default(q, firms, "business_id")
+    q = with_simulation(lookup_with_default(q, firms, "business_id"), t.web_simulations)
+    q = resolve_product(q, t.products.select("product", "distributor", "product_type", "product_subtype"))
     return q.select(
         F.col("quote_id").cast("decimal(20,0)").alias("quote_key"),
         C.parse_event_timestamp("issued_text").alias("issued_at"),
         F.lit(None).cast("string").alias("aggregator"), F.coalesce("business_channel", code("channel")).alias("channel"),
         C.offline_tax_id("tax_id", "target_id", "quote_id").alias("tax_id"),
-        "postcode", "model_id", "vehicle_type", F.lit(UNKNOWN_PRODUCT).alias("product"),
-        F.lit(None).cast("string").alias("distributor"), F.lit(None).cast("date").alias("birth_date"),
+        "postcode", "model_id", "vehicle_type", "product", "distributor", F.lit(None).cast("date").alias("birth_date"),
         F.lit(None).cast("date").alias("licence_date"),
         C.year_start(F.col("model_year").try_cast("int"), 1901, 9999).alias("build_date"),
         F.lit(None).cast("decimal(18,2)").alias("vehicle_value"), "premium", "error_code",
         F.lit(0).alias("warning_code"), F.coalesce("request_id", F.lit(0)).alias("request_id"),
         rcode("status").alias("status"),
         F.when(F.col("known"), F.col("business_id")).otherwise(F.lit(NO_BUSINESS)).alias("business_id"), "segment",
-        *[F.lit(None).cast("int").alias(name) for name in ("prior_insurer", "prior_years", "prior_claims")],
-        "company", "load_ts")
+        *prior_insurance(), "company", "load_ts")
 
 
 def build_quotes(spark: SparkSession, tables_dir: str, since: dt.datetime | str = DEFAULT_WATERMARK,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carril.functions.codes import code
@@ -75,6 +75,21 @@ def inspection_openings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return openings(t.operations, t.inspection_requests, t.inspection_audit)
 
 
+def with_simulation(quotes: DataFrame, simulations: DataFrame) -> DataFrame:
+    """Add what the newest simulation of each quote's web session says; NULLs without one."""
+    sims = _newest(simulations.select("session_id", "aggregator", "prior_insurer", "prior_years", "prior_claims",
+                                      "product_type", "product_subtype", "load_ts"), "session_id", "load_ts").drop("load_ts")
+    # quotes without a session have no simulation and stay out of that join
+    web = quotes.where("session_id is not null").join(sims, "session_id", "left")
+    return web.unionByName(quotes.where("session_id is null"), allowMissingColumns=True)
+
+
+def prior_insurance() -> list[Column]:
+    """Prior insurer, years and claims; whoever names an insurer or insured years has no claims unless stated."""
+    declared = (F.coalesce("prior_insurer", F.lit(0)) != 0) | (F.coalesce("prior_years", F.lit(0)) != 0)
+    return [F.when(declared, F.coalesce(c, F.lit(0))).otherwise(F.col(c)).alias(c) for c in ("prior_insurer", "prior_years", "prior_claims")]
+
+
 def widen_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quote table with business, channel, prior insurance, product and vehicle of each quote.
 
@@ -83,22 +98,16 @@ def widen_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     vehicle = ["make", "model", "submodel", "trim_level", "model_year"]
     quotes = _newest(t.quote_requests.select("quote_id", "session_id", "business_id", "channel", *vehicle, "load_ts"), "quote_id", "load_ts")
-    sims = _newest(t.web_simulations.select("session_id", "aggregator", "prior_insurer", "prior_years", "prior_claims",
-                                            "product_type", "product_subtype", "load_ts"), "session_id", "load_ts").drop("load_ts")
     products = t.products.select("product", "product_type", F.coalesce(code("product_subtype"), F.lit("")).alias("subtype"))
     products = products.groupBy("product_type", "subtype").agg(F.min("product").alias("product"))
     exact, general = products.withColumnRenamed("product", "exact"), products.where("subtype = ''").select("product_type", F.col("product").alias("general"))
     firms = t.businesses.select("business_id", "segment", F.lit(True).alias("known"))
     models = t.vehicle_models.groupBy(*vehicle).agg(F.first(F.struct("vehicle_type", "price")).alias("vehicle"))
-    # quotes without a session have no simulation and stay out of that join
-    web = quotes.where("session_id is not null").join(sims, "session_id", "left")
-    rows = web.unionByName(quotes.where("session_id is null"), allowMissingColumns=True).withColumn("subtype", code("product_subtype"))
+    rows = with_simulation(quotes, t.web_simulations).withColumn("subtype", code("product_subtype"))
     rows = (rows.join(exact, ["product_type", "subtype"], "left").join(general, "product_type", "left")
             .join(firms, "business_id", "left").join(models, vehicle, "left"))
-    declared = (F.coalesce("prior_insurer", F.lit(0)) != 0) | (F.coalesce("prior_years", F.lit(0)) != 0)
-    prior = [F.when(declared, F.coalesce(c, F.lit(0))).otherwise(F.col(c)).alias(c) for c in ("prior_insurer", "prior_years", "prior_claims")]
     return cut_lineage(rows.select(
         "quote_id", F.when(F.col("known"), F.col("business_id")).otherwise("0").alias("business_id"), "segment",
-        F.when(code("aggregator") == "MOVIL", "L").otherwise(F.col("channel")).alias("channel"), *prior,
+        F.when(code("aggregator") == "MOVIL", "L").otherwise(F.col("channel")).alias("channel"), *prior_insurance(),
         F.when(F.col("prior_insurer").isNotNull() | F.col("prior_years").isNotNull(), "T").otherwise("N").alias("prior_source"),
         F.coalesce("exact", "general", F.lit("ZZ")).alias("product"), "vehicle.vehicle_type", "vehicle.price"), "quotes")

@@ -133,6 +133,22 @@ def segment_at_quote_date(spark: SparkSession, tables_dir: str,
                       .otherwise(F.col("segment")).alias("segment"))
 
 
+def _link_keys(row_id: str, prefix: str = "") -> list[Column]:
+    """What links simulations and requests: the session, or the holder with the postcode, each with the company."""
+    tax = C.web_tax_id("tax_id", row_id)
+    keys = {"session": F.col("session_id"), "tax": F.when(~tax.startswith("#"), tax),
+            "post": F.coalesce("postcode", F.lit("")), "comp": F.coalesce("company", F.lit(0))}
+    return [key.alias(prefix + name) for name, key in keys.items()]
+
+
+def linked_simulations(sims: DataFrame, requests: DataFrame) -> DataFrame:
+    """Ids of the simulations that share a key set with any of the requests; an id may repeat."""
+    s = sims.select("sim_id", *_link_keys("sim_id"))
+    r = requests.where(F.col("request_id").isNotNull()).select(*_link_keys("quote_id"))
+    by_session, by_holder = (s.join(r, keys, "left_semi").select("sim_id") for keys in (["session", "comp"], ["tax", "post", "comp"]))
+    return by_session.union(by_holder)
+
+
 def link_simulations(sims: DataFrame, requests: DataFrame) -> DataFrame:
     """Each web simulation with the newest quote request linked by either key set.
 
@@ -141,23 +157,13 @@ def link_simulations(sims: DataFrame, requests: DataFrame) -> DataFrame:
     as blank, and the company, NULL counting as 0. Quotes that never became a request have no
     request id and are left out. Simulations without a link get request 0.
     """
-    def holder(row_id: str) -> Column:
-        tax = C.web_tax_id("tax_id", row_id)
-        return F.when(~tax.startswith("#"), tax)
-
     requests = requests.where(F.col("request_id").isNotNull())
-    s = sims.select("sim_id", "session_id", holder("sim_id").alias("s_tax"),
-                    F.coalesce("postcode", F.lit("")).alias("s_post"),
-                    F.coalesce("company", F.lit(0)).alias("s_comp"))
-    r = requests.select(F.col("quote_id").alias("linked_quote_id"),
-                        "request_id", F.col("session_id").alias("r_session"),
-                        holder("quote_id").alias("r_tax"),
-                        F.coalesce("postcode", F.lit("")).alias("r_post"),
-                        F.coalesce("company", F.lit(0)).alias("r_comp"),
+    s = sims.select("sim_id", *_link_keys("sim_id", "s_"))
+    r = requests.select(F.col("quote_id").alias("linked_quote_id"), "request_id", *_link_keys("quote_id", "r_"),
                         F.col("generated_ts").alias("request_ts"))
     matched = join_alternative_keys(
         s, r,
-        key_sets=[[(s["session_id"], r["r_session"]), (s["s_comp"], r["r_comp"])],
+        key_sets=[[(s["s_session"], r["r_session"]), (s["s_comp"], r["r_comp"])],
                   [(s["s_tax"], r["r_tax"]), (s["s_post"], r["r_post"]), (s["s_comp"], r["r_comp"])]],
         left_id="sim_id",
         order=[F.col("request_ts").desc_nulls_last(), F.col("linked_quote_id").desc(),
