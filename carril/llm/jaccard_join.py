@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from carril.llm.components import connected_components
 from carril.llm.exchange import exchange, gather, pack, slot_count
-from carril.llm.row_keys import with_row_keys
+from carril.llm.row_keys import rows_with_keys, rows_without_keys, with_row_keys
 from carril.llm.text import mix, runs, scan_words, shingle_sets, text_chunks
 from carril.session import cut_lineage
 
@@ -74,7 +74,7 @@ def _grouped(docs: DataFrame, shingle: int, similarity: tuple[int, int], family_
     counts = counts.repartitionById(slots, F.col("slot")).mapInArrow(_sum_counts, "doc_id long, n_shared long")
     part, whole = similarity
     linkable = nodes.join(counts, "doc_id").where(F.col("n_shared") * whole >= F.col("n_shingles") * part)
-    docs = cut_lineage(docs.join(linkable.select("doc_id").hint("merge"), "doc_id"), "linkable")
+    docs = cut_lineage(rows_with_keys(docs, "doc_id", cut_lineage(linkable.select("doc_id"), "linkable_ids")), "linkable")
     shared = exchange(docs, partial(_send_blocks, shingle=shingle, similarity=similarity, slots=slots),
                       "keys binary, nodes binary", _match_blocks, "a long, b long")
     families = connected_components(shared)
@@ -103,7 +103,7 @@ def keep_first_copies(docs: DataFrame, shingle: int = 5, similarity: tuple[int,
     keyed = with_row_keys(docs, "__key", "__shared")
     rows = keyed.select("doc_id", "text", F.col("__key").alias("key"))
     copies = _grouped(rows, shingle, similarity, family_shingles).where("component < key").select(F.col("key").alias("__key"))
-    kept = keyed.join(copies.distinct(), "__key", "left_anti")
+    kept = rows_without_keys(keyed, "__key", cut_lineage(copies.distinct(), "copies"))
     once = kept.where("__shared").dropDuplicates(["__key"])
     return kept.where("not __shared").unionByName(once).select(docs.columns)
 
