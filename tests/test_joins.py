@@ -160,3 +160,19 @@ def test_alternative_keys_pick_the_newest_match_per_row(spark):
         if cands:
             want.append((lid, max(cands)[2]))
     assert _rows(got, "lid", "rid") == sorted(want)
+
+
+def test_salted_join_spreads_missing_keys(spark):
+    """Most rows without a key would otherwise meet in one task."""
+    left = spark.range(4_000).select("id", F.when(F.col("id") % 4 == 0, F.col("id")).alias("lk"))
+    right = spark.range(0, 4_000, 8).select(F.col("id").alias("rk"), F.lit("x").alias("found"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # it would put so few rows into one task
+    try:
+        out = salted_left_join(left, right.hint("merge"), F.col("lk"), F.col("rk"), None, hot=())
+        tasks = out.where("lk is null").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert max(row["count"] for row in tasks) < 1_000
+    assert out.count() == 4_000
+    assert out.where("found is not null").count() == 500
