@@ -23,7 +23,7 @@ def _flows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
         (code("object_type") != "CHAIN") & ~code("path").startswith(SCRATCH))
     flows = read_table(spark, tables_dir, "lineage_relations").where(code("relation_type") == "DATA FLOW").select(
         "object_id", "related_id").distinct()
-    ids = objects.select("object_id")
+    ids = objects.select("object_id").hint("merge")
     return objects, (flows.join(ids, "object_id", "left_semi")
                      .join(ids.withColumnRenamed("object_id", "related_id"), "related_id", "left_semi"))
 
@@ -51,7 +51,7 @@ def lineage_closure(spark: SparkSession, tables_dir: str, seeds: Sequence[str] =
     """Everything the seeds read from, directly or through other objects, with the least depth."""
     objects, flows = _flows(spark, tables_dir)
     found = closure(flows.withColumn("relation_type", F.lit("data_flow")), objects.where(_paths(seeds)))
-    return found.join(objects, "object_id").select("object_id", "path", "object_type", "depth")
+    return found.join(objects.hint("merge"), "object_id").select("object_id", "path", "object_type", "depth")
 
 
 def refresh_waves(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,13 +63,13 @@ def refresh_waves(spark: SparkSession, tables_dir: str) -> DataFrame:
     objects, flows = _flows(spark, tables_dir)
     flows = cut_lineage(flows.select(F.col("object_id").alias("source"), F.col("related_id").alias("target")), "flows")
     cycles = cycle_groups(flows)
-    grouped = cut_lineage(objects.join(cycles, objects["object_id"] == cycles["node"], "left").select(
+    grouped = cut_lineage(objects.join(cycles.hint("merge"), objects["object_id"] == cycles["node"], "left").select(
         "object_id", F.coalesce("group", "object_id").alias("group_id")), "refresh_groups")
     for end in ("source", "target"):
-        flows = flows.join(grouped.withColumnRenamed("object_id", end), end).drop(end).withColumnRenamed("group_id", end)
+        flows = flows.join(grouped.withColumnRenamed("object_id", end).hint("merge"), end).drop(end).withColumnRenamed("group_id", end)
     waves = order_nodes(flows.where("source <> target").distinct()).withColumnRenamed("node", "group_id")
     sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return grouped.join(sizes, "group_id").join(waves, "group_id", "left").select(
+    return grouped.join(sizes.hint("merge"), "group_id").join(waves.hint("merge"), "group_id", "left").select(
         "object_id", "group_id", "group_size", F.coalesce("wave", F.lit(1)).cast("int").alias("wave"))
 
 

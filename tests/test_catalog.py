@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from carril.operators import catalog, graphs
 from carril.operators.history import diff_by_hash
 from carril.plans import metadata
 
@@ -79,6 +80,22 @@ def test_refresh_waves_put_cycles_together(spark, tables):
         (1, 1, 1, 2), (2, 2, 1, 3), (3, 3, 1, 1), (6, 6, 2, 4), (7, 6, 2, 4), (8, 8, 1, 1)]
 
 
+@pytest.mark.parametrize("query", [metadata.refresh_waves, metadata.lineage_closure])
+def test_graph_searches_send_no_table_to_the_driver(spark, tables, query, monkeypatch):
+    """A broadcast passes through the driver; one in every round would add up there."""
+    plans = []
+
+    def recorded(df, name="stage", write=graphs.cut_lineage):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, name)
+
+    for module in (catalog, graphs, metadata):
+        monkeypatch.setattr(module, "cut_lineage", recorded)
+    recorded(query(spark, tables))
+    assert len(plans) > 2
+    assert not [plan for plan in plans if "Broadcast" in plan]
+
+
 def test_overlapping_key_lists(spark, tables):
     got = metadata.overlapping_key_lists(spark, tables)
     assert rows(got, "table_id", "key_name", "other_key", "position", "key_length", "other_length") == [
