@@ -350,7 +350,7 @@ def resolved_edges(f: Feeds, nodes: DataFrame) -> DataFrame:
 
 def chain_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = Feeds(spark, tables_dir)
-    return L.chain_journeys(resolved_edges(f, funnel_nodes(f)))
+    return L.chain_journeys(resolved_edges(f, cut_lineage(funnel_nodes(f), "funnel_nodes")))
 
 
 def singleton_candidates(nodes: DataFrame) -> DataFrame:
