@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 from carril.operators import linkage as L
+from carril.plans import funnel
 
 T = dt.datetime(2018, 5, 1)
 EDGE_SCHEMA = ("src_stage string, src_id decimal(20,0), src_ts timestamp_ntz, dst_stage string, "
@@ -133,3 +134,17 @@ def test_rebuilt_journeys_hold_each_node_once(spark, sf_small):
     assert checks["duplicate_journey_id"] == 0
     assert checks["empty_journey"] == 0
     assert not [c for c, n in checks.items() if c.startswith("orphan_") and n]
+
+
+def test_only_stated_edges_are_looked_up_for_their_times(spark, monkeypatch):
+    stated = _edges(spark, [("C", 1, None, "P", 500, None, 1, False)])
+    inferred = _edges(spark, [("C", 1, _h(0), "R", 10, _h(1), 8, True), ("C", 1, _h(0), "P", 500, _h(9), 8, True)])
+    nodes = _frame(spark, [("C", 1, _h(0)), ("R", 10, _h(1)), ("P", 500, _h(9))], "stage string, id decimal(20,0), issued_ts timestamp_ntz")
+    looked_up, fill = [], L.backfill_edge_times
+    monkeypatch.setattr(L, "backfill_edge_times", lambda e, n: looked_up.append(e) or fill(e, n))
+    monkeypatch.setattr(funnel, "stated_edges", lambda f, n: stated)
+    monkeypatch.setattr(funnel, "identity_candidate_rows", lambda f, n, earliest: inferred)
+    monkeypatch.setattr(funnel, "fingerprint_edge_rows", lambda f, n, earliest: inferred.where("false"))
+    got = sorted((int(r.dst_id), r.rule, r.src_ts, r.dst_ts) for r in funnel.cleaned_edges(None, nodes).collect())
+    assert got == [(10, 8, _h(0), _h(1)), (500, 1, _h(0), _h(9))]
+    assert [r.rule for e in looked_up for r in e.collect()] == [1]
