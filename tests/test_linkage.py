@@ -148,3 +148,14 @@ def test_only_stated_edges_are_looked_up_for_their_times(spark, monkeypatch):
     got = sorted((int(r.dst_id), r.rule, r.src_ts, r.dst_ts) for r in funnel.cleaned_edges(None, nodes).collect())
     assert got == [(10, 8, _h(0), _h(1)), (500, 1, _h(0), _h(9))]
     assert [r.rule for e in looked_up for r in e.collect()] == [1]
+
+
+def test_chaining_reads_stored_nodes(spark, monkeypatch):
+    """Joins with nodes that aren't stored would each build them again from the feeds."""
+    nodes = _frame(spark, [("C", 1)], "stage string, id decimal(20,0)")
+    edges = _edges(spark, [("C", 1, _h(0), "P", 500, _h(1), 1, False)])
+    seen = []
+    monkeypatch.setattr(funnel, "funnel_nodes", lambda f: nodes)
+    monkeypatch.setattr(funnel, "resolved_edges", lambda f, n: seen.append(n) or edges)
+    assert funnel.chain_journeys(spark, "unused").count() == 1
+    assert seen[0].inputFiles()
