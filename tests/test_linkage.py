@@ -4,9 +4,10 @@ journey ids that survive a rebuild."""
 from __future__ import annotations
 
 import datetime as dt
+from types import SimpleNamespace
 
 from carril.operators import linkage as L
-from carril.plans import funnel
+from carril.plans import funnel, reports
 
 T = dt.datetime(2018, 5, 1)
 EDGE_SCHEMA = ("src_stage string, src_id decimal(20,0), src_ts timestamp_ntz, dst_stage string, "
@@ -159,3 +160,19 @@ def test_chaining_reads_stored_nodes(spark, monkeypatch):
     monkeypatch.setattr(funnel, "resolved_edges", lambda f, n: seen.append(n) or edges)
     assert funnel.chain_journeys(spark, "unused").count() == 1
     assert seen[0].inputFiles()
+
+
+def test_holders_are_looked_up_without_the_wide_rows(spark):
+    day = dt.date(2018, 5, 1)
+    fact = spark.createDataFrame(
+        [(k, "hot" if k < 50 else f"t{k}", T, 1.5) for k in range(60)] + [(60, None, T, 1.5)],
+        "journey_id bigint, first_tax_id string, first_stage_ts timestamp_ntz, first_premium double")
+    segments = spark.createDataFrame(
+        [("HOT", day, day, "gold"), ("HOT", dt.date(2017, 1, 1), dt.date(2018, 12, 31), "old"), ("T55", dt.date(2019, 1, 1), dt.date(2019, 2, 1), "late")],
+        "tax_id string, valid_from date, valid_to date, segment string")
+    policies = spark.createDataFrame([("hot", dt.date(2016, 2, 1)), ("hot", dt.date(2015, 2, 1)), ("t55", day)], "tax_id string, issue_date date")
+    tables = SimpleNamespace(customer_segments=segments, policy_movements=policies)
+    held = reports.journey_holders(fact, tables, dt.date(2018, 12, 31))
+    got = {r.journey_id: (r.customer_segment, r.customer_since) for r in held.collect()}
+    assert got == {k: ("gold", dt.date(2015, 2, 1)) if k < 50 else ("N/D", day if k == 55 else None) for k in range(61)}
+    assert held.columns == ["journey_id", "customer_segment", "customer_since"]
