@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from carril.llm.components import connected_components
 from carril.llm.exchange import exchange, gather, pack, slot_count
 from carril.llm.row_keys import rows_with_keys, rows_without_keys, with_row_keys
-from carril.llm.text import mix, runs, scan_words, shingle_sets, text_chunks
+from carril.llm.text import mix, runs, scan_words, shingle_sets, text_chunks, text_parts
 from carril.session import cut_lineage
 
 _LEAF = 16
@@ -127,14 +127,18 @@ def _set_sizes(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.R
 
 def _send_shingles(batches: Iterator[pa.RecordBatch], shingle: int, slots: int) -> Iterator[pa.RecordBatch]:
     """Every distinct shingle of every document, in a short form; equal codes only keep more documents."""
-    for batch in batches:
-        found, docs = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-        for rows, texts in text_chunks(batch):
-            values, first = shingle_sets(scan_words(texts, fold_case=True), shingle)
-            found.append(values)
-            docs.append(np.repeat(rows.column(0).to_numpy(zero_copy_only=False), np.diff(first)))
-        values = np.concatenate(found)
-        yield pack(values << np.uint64(12), slots, keys=(values & np.uint64(0xFFFFFFFF)).astype(np.uint32), docs=np.concatenate(docs))
+    for part in text_parts(batches):
+        yield _packed_shingles(part, shingle, slots)
+
+
+def _packed_shingles(part: pa.RecordBatch, shingle: int, slots: int) -> pa.RecordBatch:
+    found, docs = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for rows, texts in text_chunks(part):
+        values, first = shingle_sets(scan_words(texts, fold_case=True), shingle)
+        found.append(values)
+        docs.append(np.repeat(rows.column(0).to_numpy(zero_copy_only=False), np.diff(first)))
+    values = np.concatenate(found)
+    return pack(values << np.uint64(12), slots, keys=(values & np.uint64(0xFFFFFFFF)).astype(np.uint32), docs=np.concatenate(docs))
 
 
 def _match_shingles(batches: Iterator[pa.RecordBatch], slots: int) -> Iterator[pa.RecordBatch]:
@@ -212,29 +216,32 @@ def block_keys(values: np.ndarray, first: np.ndarray, similarity: tuple[int, int
 
 def _send_blocks(batches: Iterator[pa.RecordBatch], shingle: int, similarity: tuple[int, int],
                  slots: int) -> Iterator[pa.RecordBatch]:
-    """Each batch's distinct block keys with the set that has them.
+    """Each part's distinct block keys with the set that has them.
 
-    A block that several sets of a batch share is sent for the first of them; the others are
+    A block that several sets of a part share is sent for the first of them; the others are
     linked to it by a key of their own, so that a block of thousands of copies stays small.
     """
-    for batch in batches:
-        keys, nodes = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
-        for _, texts in text_chunks(batch):
-            values, first = shingle_sets(scan_words(texts, fold_case=True), shingle)
-            found, owners = block_keys(values, first, similarity)
-            keys.append(found)
-            nodes.append(_nodes(values, first)[owners])
-        key, node = np.concatenate(keys), np.concatenate(nodes)
-        order = np.lexsort((node, key))
-        key, node = key[order], node[order]
-        leads = np.append(True, key[1:] != key[:-1])[:len(key)]
-        lead = node[np.flatnonzero(leads)][np.cumsum(leads) - 1] if len(key) else node
-        follows = np.unique(np.stack((lead[~leads], node[~leads])), axis=1)
-        follows = follows[:, follows[0] != follows[1]]
-        pair = mix(follows[0] ^ mix(follows[1]))
-        keys = np.concatenate((key[leads], pair, pair))
-        yield pack(keys, slots, keys=keys,
-                   nodes=np.concatenate((node[leads], follows[0], follows[1])))
+    for part in text_parts(batches):
+        yield _packed_blocks(part, shingle, similarity, slots)
+
+
+def _packed_blocks(part: pa.RecordBatch, shingle: int, similarity: tuple[int, int], slots: int) -> pa.RecordBatch:
+    keys, nodes = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
+    for _, texts in text_chunks(part):
+        values, first = shingle_sets(scan_words(texts, fold_case=True), shingle)
+        found, owners = block_keys(values, first, similarity)
+        keys.append(found)
+        nodes.append(_nodes(values, first)[owners])
+    key, node = np.concatenate(keys), np.concatenate(nodes)
+    order = np.lexsort((node, key))
+    key, node = key[order], node[order]
+    leads = np.append(True, key[1:] != key[:-1])[:len(key)]
+    lead = node[np.flatnonzero(leads)][np.cumsum(leads) - 1] if len(key) else node
+    follows = np.unique(np.stack((lead[~leads], node[~leads])), axis=1)
+    follows = follows[:, follows[0] != follows[1]]
+    pair = mix(follows[0] ^ mix(follows[1]))
+    keys = np.concatenate((key[leads], pair, pair))
+    return pack(keys, slots, keys=keys, nodes=np.concatenate((node[leads], follows[0], follows[1])))
 
 
 def _match_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Bytes that separate words in most jobs: blank, tab, line feed, vertical tab, form feed, return.
 WHITE_SPACE = np.zeros(256, dtype=bool)
@@ -22,6 +23,7 @@ PUNCTUATION = np.array([byte < 0x80 and not chr(byte).isalnum() for byte in rang
 
 _CHUNK_BYTES = 1 << 20
 _CHUNK_TEXTS = 4096
+_PART_BYTES = 7 << 19  # 3.5 MB: four chunks, which end a little below one megabyte each
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -79,6 +81,23 @@ def text_chunks(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[p
         at = to
 
 
+def text_parts(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of whole rows with a few megabytes of text.
+
+    What a task sends for every word takes several times the text's memory until it is packed.
+    A batch holds thousands of texts of any length, so a task packs and sends it in parts.
+    """
+    for batch in batches:
+        at = length = size = 0
+        for rows, texts in text_chunks(batch, column):
+            length, size = length + len(rows), size + pc.sum(pc.binary_length(texts)).as_py()
+            if size >= _PART_BYTES:
+                yield batch.slice(at, length)
+                at, length, size = at + length, 0, 0
+        if length:
+            yield batch.slice(at, length)
+
+
 def scan_words(texts: pa.Array, breaks: np.ndarray = WHITE_SPACE, fold_case: bool = False) -> Words:
     """Find the words of every text: longest runs of bytes that ``breaks`` doesn't mark.
 
