@@ -11,14 +11,19 @@ from carril.sources.tables import Tables
 
 NO_OPERATOR_BEFORE = "2012-12-12"  # openings before this day have no reliable operator or time
 LEASE_TYPES = ("RE", "RT")         # business types of leasing firms
+BEFORE_ALL_TIMES = "-9999-01-01"   # earlier than any date in the feeds, 0001-01-01 included
 
 
 def _newest(rows: DataFrame, key: str, order: str) -> DataFrame:
-    """The row of each key with the greatest ``order``, any on ties; rows without a key are left out."""
-    others = [c for c in rows.columns if c != key]
+    """The row of each key with the latest ``order``, a date or time; any on ties.
+
+    A row without a time counts as the earliest; rows without a key are left out.
+    """
+    others = [c for c in rows.columns if c not in (key, order)]
+    time = F.coalesce(order, F.lit(BEFORE_ALL_TIMES).cast(rows.schema[order].dataType))
     best = rows.where(F.col(key).isNotNull()).groupBy(key).agg(
-        F.max_by(F.struct(*others), F.coalesce(F.col(order).cast("string"), F.lit(""))).alias("row"))
-    return best.select(key, "row.*")
+        F.max(order).alias(order), F.max_by(F.struct(*others), time).alias("row"))
+    return best.select(key, order, "row.*").select(*rows.columns)
 
 
 def first_receipts(entries: DataFrame) -> DataFrame:

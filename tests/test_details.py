@@ -79,6 +79,19 @@ def test_channel_and_dates(spark, tables):
         5: (None, issued, stated, issued, DAY(2021, 5, 5))}
 
 
+def test_newest_row_of_each_key(spark):
+    """Keys with repeated rows, with a missing time beside others or alone, and no key at all."""
+    early, late = TIME(2018, 5, 1), TIME(2018, 5, 1, 0, 0, 0, 500_000)
+    rows = spark.createDataFrame([(1, early, "old"), (1, late, "new"), (2, late, "same"), (2, late, "same"), (3, None, "undated"),
+                                  (3, early, None), (4, None, "alone"), (None, late, "keyless"),
+                                  (5, TIME(1, 1, 1), "unknown day"), (5, None, "undated")], "k int, at timestamp_ntz, v string")
+    found = details._newest(rows, "k", "at")
+    assert found.columns == ["k", "at", "v"]
+    assert sorted(map(tuple, found.collect())) == [(1, late, "new"), (2, late, "same"), (3, early, None), (4, None, "alone"), (5, TIME(1, 1, 1), "unknown day")]
+    # times are compared and shuffled as they are: as texts they would outweigh the rows
+    assert "as string" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_contract_ends(spark, tables):
     want = {1: DAY(2019, 1, 31), 2: DAY(2019, 2, 28), 3: DAY(2019, 1, 31), 4: DAY(2022, 1, 31), 5: DAY(2021, 5, 5)}
     assert {row.policy_id: row.contract_end for row in conformed.contract_end_date(spark, tables).collect()} == want
