last_quote_before_policy: bucket minima come from rows that are already dealt

Symptom: last_quote_before_policy wrote 245 MB of shuffle data over 1,000,000 quote rows, several times what it reads.
Evidence: Spark's event log shows five shuffles of about 850,000 quotes each after the newest row of each quote is known. Two of them only served to find the earliest quote of each time bucket, and to send that back for buckets without a policy.
Fix: the band lookup takes a bucket's minimum from the rows that it has already brought together, and looks ahead only for buckets that hold a source row.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 502 -> 381 s, shuffle 2.43 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.41 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 285 -> 219 MB; at 6 GB of input CPU 1379 -> 1090 s, shuffle 14.75 -> 6.26 GB, spill 0.00 -> 0.00 GB, read 2.36 -> 2.44 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 403 -> 336 MB; with hot keys, at 1 GB of input CPU 448 -> 388 s, shuffle 2.26 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.40 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 285 -> 214 MB.

@@ -363,24 +363,22 @@ def earliest_in_band(sources: DataFrame, targets: DataFrame, keys: Sequence[tupl
 
     # candidates inside the source's own bucket: running minimum over descending time,
     # targets placed before sources of the same time so that they count
-    stacked = (src.withColumns({"__t": F.lit(None).cast(tgt.schema["__t"].dataType),
-                                "__time": F.col(source_ts), "__kind": F.lit(1)})
-               .unionByName(tgt.withColumns({"__time": F.col("__t")[target_ts], "__kind": F.lit(0)}),
-                            allowMissingColumns=True)
+    stacked = (src.select(*kcols, F.lit(None).cast(tgt.schema["__t"].dataType).alias("__t"),
+                          F.col(source_ts).alias("__time"), F.lit(1).alias("__kind"))
+               .unionByName(tgt.withColumns({"__time": F.col("__t")[target_ts], "__kind": F.lit(0)}))
                .withColumn("__b", bucket(F.col("__time"))))
     w = (Window.partitionBy(*kcols, "__b").orderBy(F.col("__time").desc(), F.col("__kind"))
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    own = (stacked.withColumn("__cand", F.min("__t").over(w)).where(F.col("__kind") == 1)
-           .select(*kcols, source_ts, "__b", "__cand"))
-
-    # candidates in the later buckets: per (key, bucket) the smallest target minimum of the
-    # next ``reach`` buckets, over the buckets holding targets or sources
-    minima = tgt.groupBy(*kcols, bucket(F.col("__t")[target_ts]).alias("__b")).agg(
-        F.min("__t").alias("__bmin"))
-    grid = (minima.unionByName(own.select(*kcols, "__b").distinct(), allowMissingColumns=True)
-            .groupBy(*kcols, "__b").agg(F.min("__bmin").alias("__bmin")))
+    seen = stacked.withColumn("__cand", F.min("__t").over(w))
+    own = seen.where(F.col("__kind") == 1).select(*kcols, F.col("__time").alias(source_ts), "__b", "__cand")
+
+    # candidates in the later buckets: per (key, bucket) the smallest target minimum of the next
+    # ``reach`` buckets. The smallest running minimum is the bucket's own, so the rows need no
+    # second shuffle; only buckets that hold sources are asked for theirs.
+    minima = seen.groupBy(*kcols, "__b").agg(F.min("__cand").alias("__bmin"), F.max("__kind").alias("__asked"))
     ahead = Window.partitionBy(*kcols).orderBy("__b").rangeBetween(1, reach)
-    later = grid.select(*kcols, "__b", F.min("__bmin").over(ahead).alias("__later"))
+    later = (minima.withColumn("__later", F.min("__bmin").over(ahead)).where(F.col("__asked") == 1)
+             .select(*kcols, "__b", "__later"))
 
     best = own.join(later, [*kcols, "__b"], "left").withColumn(
         "__best", F.coalesce(F.col("__cand"), F.col("__later")))

@@ -75,6 +75,16 @@ def test_earliest_in_band_equals_brute_force(spark):
         assert want
 
 
+def test_earliest_in_band_takes_bucket_minima_from_the_rows_it_has_dealt(spark):
+    """A second way to the minima would shuffle all targets once more."""
+    sources = spark.createDataFrame([(1, "a", T0)], "sid int, k string, sts timestamp_ntz").repartition(2)
+    targets = spark.createDataFrame([(7, "a", T0 + dt.timedelta(days=3))], "tid int, tk string, tts timestamp_ntz").repartition(2)
+    got = earliest_in_band(sources, targets, [("k", "tk")], "sts", "tts", ["tid"], 7 * 86400, ["sid"])
+    assert _rows(got, "sid", "tid") == [(1, 7)]
+    # sources and targets without copies, the minima, and the lookup's own copies of the first two
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 5
+
+
 def test_asof_tiers_prefer_close_then_latest(spark):
     left = spark.createDataFrame([(1, T0), (2, T0), (3, T0), (4, T0), (5, None)],
                                  "k int, ts timestamp_ntz")
