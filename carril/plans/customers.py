last_quote_before_policy: quotes of people without a policy aren't shuffled for matching

Symptom: last_quote_before_policy still wrote 186 MB of shuffle data over 1,000,000 quote rows after its band lookup was made cheaper.
Evidence: all quotes were matched, though only holders of a policy can get a quote credited; about a quarter of the quote rows belong to one.
Fix: a key filter of at most 262,144 rows, whatever the number of holders, drops the other quotes before they are matched. The more holders there are beyond some millions, the less it drops.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 502 -> 381 s, shuffle 2.43 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.41 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 285 -> 219 MB; at 6 GB of input CPU 1379 -> 1090 s, shuffle 14.75 -> 6.26 GB, spill 0.00 -> 0.00 GB, read 2.36 -> 2.44 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 403 -> 336 MB; with hot keys, at 1 GB of input CPU 448 -> 388 s, shuffle 2.26 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.40 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 285 -> 214 MB.

@@ -96,6 +96,9 @@ def last_quote_before_policy(spark: SparkSession, tables_dir: str, days: int = 8
         clean_tax_id("tax_id").alias("holder"), "company", "segment", _backwards(F.col("generated_ts")).alias("quoted_back"),
         (-F.col("quote_id")).alias("newest_first"), F.col("generated_ts").alias("quote_ts"), "channel",
         F.col("premium").alias("quoted_premium"))
+    # many holders of quotes never sign a policy; their quotes go before the matching shuffles them
+    holders = t.policy_movements.select(clean_tax_id("tax_id").alias("holder"))
+    quotes = thin_by_keys(quotes, holders, "holder")
     last = earliest_in_band(signed, quotes, [(k, k) for k in keys], "back", "quoted_back",
                             ["newest_first", "quote_ts", "channel", "quoted_premium"], days * DAY_SECONDS, ["policy_id"])
     last = last.select("policy_id", (-F.col("newest_first")).alias("quote_id"), "quote_ts", "channel", "quoted_premium")

@@ -12,6 +12,7 @@ from carril.operators.history import diff_by_hash
 from carril.operators.joins import join_valid_at
 from carril.operators.lookups import lookup_top1, thin_by_keys
 from carril.operators.rules import apply_rules
+from carril.plans.customers import last_quote_before_policy
 from carril.plans.funnel import edges_by_fingerprint
 from carril.plans.metadata import overlapping_key_lists
 from carril.sources.tables import SCHEMAS
@@ -120,3 +121,28 @@ def test_keys_without_column_names_do_not_count(spark, tmp_path):
                           "key_name: string, column_name: string, position: int, included: boolean>>").write.parquet(
         str(tmp_path / "lineage_objects.parquet"))
     assert list(map(tuple, overlapping_key_lists(spark, str(tmp_path)).collect())) == [(1, "IX_1", "IX_2", 1, "A", 1, 2)]
+
+
+def test_policies_get_the_last_quote_of_their_holder(spark, tmp_path):
+    """Holders with and without a policy, repeated quotes, and tax ids that are missing or made up."""
+    day, loaded = dt.date(2018, 5, 10), dt.datetime(2018, 6, 1)
+
+    def quote(quote_id, tax_id, on, load=loaded):
+        return {"quote_id": quote_id, "tax_id": tax_id, "generated_ts": dt.datetime(2018, 5, on), "load_ts": load, "company": 1, "business_id": "a", "channel": "W"}
+
+    def policy(policy_id, tax_id):
+        return {"policy_id": policy_id, "tax_id": tax_id, "issue_date": day, "snapshot_date": day, "company": 1, "business_id": "a"}
+
+    tables = {
+        "businesses": [{"business_id": "a", "segment": 1}],
+        "quote_requests": [quote(1, "12345678A", 1), quote(2, " 12345678a", 3), quote(2, "12345678A", 3), quote(3, "12345678A", 11),
+                           quote(4, "99999999Z", 2), quote(5, None, 2), quote(6, "#6", 2), quote(7, "", 2),
+                           quote(8, "99999999Z", 4), quote(8, "87654321B", 4, loaded + dt.timedelta(days=1))],
+        "policy_movements": [policy(1, "12345678a "), policy(2, "87654321B"), policy(3, "11111111C"), policy(4, None), policy(5, "#6"), policy(6, "")]}
+    for name, rows in tables.items():
+        schema = spark.createDataFrame([], SCHEMAS[name]).schema
+        spark.createDataFrame([tuple(row.get(c) for c in schema.names) for row in rows], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = last_quote_before_policy(spark, str(tmp_path))
+    assert {r.policy_id: r.quote_id for r in found.collect()} == {1: 2, 2: 8, 3: None, 4: None, 5: None, 6: None}
+    # quotes of people without a policy are dropped by a key filter before they are matched
+    assert "bit_or" in found._jdf.queryExecution().optimizedPlan().toString()
