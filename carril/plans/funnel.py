@@ -80,7 +80,8 @@ def quote_nodes(f: Feeds, with_birth_month: bool = True) -> DataFrame:
             F.col("session_id").alias("sim_session"), "load_ts",
             C.sanitize_birth_date("birth_text", "legacy_birth").alias("bd")),
             "sim_session", ["load_ts"]).select("sim_session", "bd")
-        q = salted_left_join(q, sims, F.col("session_id"), F.col("sim_session"), None, hot=())
+        q = salted_left_join(q, sims, F.col("session_id"), F.col("sim_session"), None, hot=(),
+                             spread_by=["quote_id"])
     else:
         q = q.withColumn("bd", F.lit(None).cast("date"))
     q = q.join(_segments(f), "business_id", "left")

@@ -186,3 +186,12 @@ def test_salted_join_spreads_missing_keys(spark):
     assert max(row["count"] for row in tasks) < 1_000
     assert out.count() == 4_000
     assert out.where("found is not null").count() == 500
+
+
+def test_salted_join_reads_only_what_is_asked_for(spark, tmp_path):
+    path = str(tmp_path / "left")
+    spark.range(9).select("id", F.when(F.col("id") > 5, F.col("id")).alias("lk"), F.lit("x").alias("unasked")).write.parquet(path)
+    right = spark.range(7, 9).select(F.col("id").alias("rk"), F.lit("y").alias("found"))
+    out = salted_left_join(spark.read.parquet(path), right, F.col("lk"), F.col("rk"), None, hot=(), spread_by=["id"]).select("id", "found")
+    assert _rows(out, "id", "found") == [(i, "y" if i > 6 else None) for i in range(9)]
+    assert "unasked" not in out._jdf.queryExecution().executedPlan().toString()
