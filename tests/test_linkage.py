@@ -162,6 +162,20 @@ def test_chaining_reads_stored_nodes(spark, monkeypatch):
     assert seen[0].inputFiles()
 
 
+def test_links_of_quotes_take_one_pass(spark, tmp_path):
+    """Sold, forwarded and other quotes, some repeated or without a status, target or time."""
+    path = str(tmp_path / "quotes")
+    rows = [(1, "S", 3_000_000, T), (1, "S", 3_000_000, T), (2, "u ", 9_500_000, T), (3, "U", 3_000_000, T), (4, None, 3_000_000, T),
+            (5, "S", None, T), (6, "S", 3_000_001, None), (7, "s", 9_500_001, T), (8, "N", 3_000_000, T), (None, "S", 3_000_002, T)]
+    spark.createDataFrame(rows, "quote_id bigint, status string, target_id bigint, generated_ts timestamp_ntz").coalesce(1).write.parquet(path)
+    links = spark.createDataFrame([(9_500_000, 3_000_000)], "estimate_id bigint, policy_id bigint")
+    found = funnel.explicit_edge_rows(spark.read.parquet(path), links)
+    got = sorted((r.src_stage, int(r.src_id or 0), r.dst_stage, int(r.dst_id), r.rule) for r in found.collect())
+    assert got == [("C", 0, "P", 3_000_002, 1), ("C", 1, "P", 3_000_000, 1), ("C", 1, "P", 3_000_000, 1), ("C", 2, "R", 9_500_000, 1),
+                   ("C", 7, "P", 9_500_001, 1), ("R", 9_500_000, "P", 3_000_000, 3)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation [quote_id") == 1
+
+
 def test_holders_are_looked_up_without_the_wide_rows(spark):
     day = dt.date(2018, 5, 1)
     fact = spark.createDataFrame(
